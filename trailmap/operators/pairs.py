@@ -5,10 +5,12 @@ graph, ``("lang", "month")`` when many graphs are built in one run).  Dimensions
 ``lang`` only.
 
 Skew.  The five source pages are the hottest ``prev`` values: together they can carry a third
-of all pairs (every article reached from search has an ``other-search`` pair).  Wherever a join
-would be keyed on ``prev`` these rows are routed around the shuffle: their ids and titles are
-constants, and the only thing they must still meet - articles that happen to carry a source
-page's title - is a bounded set that is broadcast.
+of all pairs (every article reached from search has an ``other-search`` pair).  Their ids and
+titles are constants, so wherever a shuffle join is keyed on ``prev`` these rows get a salted
+key that matches nothing and spreads them over many tasks; the only thing they must still
+meet - articles that happen to carry a source page's title - is a bounded set that is
+broadcast.  Every step stays one linear plan: splitting a stage into filtered branches would
+make Catalyst push the filters below the aggregations and recompute the log scan per branch.
 """
 
 from __future__ import annotations
@@ -43,32 +45,55 @@ def _ns0(nodes: DataFrame, *cols: str) -> DataFrame:
     return nodes.where(F.col("page_namespace") == ARTICLE_NAMESPACE).select(*DIM_KEYS, *cols)
 
 
-def map_prev_titles(pairs: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Replaces the ``prev`` title by every namespace-0 node id with exactly that title.
+HOT_KEY_SALT = 1024
+
+
+def _spread_title_key(title: Column, hot: Column, spread_by: Column) -> Column:
+    """``title``, except for hot rows: a salted key that matches no title.
 
-    ``nodes`` are graph nodes (pages plus source pages).  Source-titled rows skip the
-    shuffle join: they get the source id from a constant map, and meet a broadcast of the
-    namespace-0 *articles* titled like a source page.  That broadcast side holds at most one
-    page per (language, namespace-0 title) for five fixed titles, so it stays tiny however
-    large the page table grows.
+    A source title would send a large share of all rows to one task of a shuffle join.
+    Those rows never need the join (their ids and titles are constants), so their key is
+    replaced by one of ``HOT_KEY_SALT`` values that start with a NUL character, which no
+    page title does: the rows spread over many tasks and meet nothing.
     """
-    is_source = F.col("prev").isin(*SOURCE_TITLES)
-    hot = pairs.where(is_source)
-    cold = pairs.where(~is_source)
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(HOT_KEY_SALT)).cast("string")
+    return F.when(hot, F.concat(F.lit("\u0000source-"), salt)).otherwise(title)
+
+
+def _spread_id_key(page_id: Column, spread_by: Column) -> Column:
+    """``page_id``, except for source ids: a salted negative key that matches no page."""
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(HOT_KEY_SALT))
+    return F.when(page_id < 0, F.lit(-1_000_000) - salt).otherwise(page_id)
+
 
-    articles_ns0 = _ns0(nodes, "page_title", "page_id").where(F.col("page_id") >= 0)
-    cold_ids = cold.join(
-        articles_ns0.withColumnRenamed("page_title", "prev"), [*DIM_KEYS, "prev"]
-    ).select(*keep, F.col("page_id").alias("prev"), "curr", "n")
+def map_prev_titles(pairs: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Replaces the ``prev`` title by every namespace-0 node id with exactly that title.
 
-    hot_as_source = hot.select(*keep, source_id_of_title(F.col("prev")).alias("prev"), "curr", "n")
-    clashing = articles_ns0.where(F.col("page_title").isin(*SOURCE_TITLES)).withColumnRenamed(
-        "page_title", "prev"
+    ``nodes`` are graph nodes (pages plus source pages).  One linear plan, so the pairs are
+    computed once:
+
+    1. a broadcast left join attaches, to source-titled rows, the source id and the id of
+       any namespace-0 article that carries the same title.  That broadcast side holds the
+       five source pages and at most one article per (language, namespace-0 title) for five
+       fixed titles, so it stays tiny however large the page table grows;
+    2. a shuffle left join maps every other title to its articles; source-titled rows take
+       part with a salted key that matches nothing (see :func:`_spread_title_key`).
+    """
+    ns0 = _ns0(nodes, "page_title", "page_id")
+    hot_map = ns0.where(F.col("page_title").isin(*SOURCE_TITLES)).select(
+        *DIM_KEYS, F.col("page_title").alias("prev"), F.col("page_id").alias("hot_id")
     )
-    hot_as_article = hot.join(F.broadcast(clashing), [*DIM_KEYS, "prev"]).select(
-        *keep, F.col("page_id").alias("prev"), "curr", "n"
+    is_hot = F.col("prev").isin(*SOURCE_TITLES)
+    with_hot = pairs.join(F.broadcast(hot_map), [*DIM_KEYS, "prev"], "left").withColumn(
+        "_prev_key", _spread_title_key(F.col("prev"), is_hot, F.col("curr"))
     )
-    return cold_ids.unionByName(hot_as_source).unionByName(hot_as_article)
+    articles_ns0 = ns0.where(F.col("page_id") >= 0).select(
+        *DIM_KEYS, F.col("page_title").alias("_prev_key"), F.col("page_id").alias("article_id")
+    )
+    mapped = with_hot.join(articles_ns0, [*DIM_KEYS, "_prev_key"], "left").select(
+        *keep, F.coalesce("hot_id", "article_id").alias("prev"), "curr", "n"
+    )
+    return mapped.where(F.col("prev").isNotNull())
 
 
 def map_curr_titles(pairs: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -135,30 +160,26 @@ def label_link_types(frequent: DataFrame, links: DataFrame, keys: Sequence[str]
     """Adds ``type``: 'external' for a source ``prev``, else 'link' when the resolved link
     ``prev -> curr`` exists, else 'other'.
 
-    ``links`` holds distinct ``(lang, from_id, to_id)``.  Source rows need no link lookup, so
-    they bypass the join (and its shuffle) entirely.
+    ``links`` holds distinct ``(lang, from_id, to_id)``.  The frequent pairs come out of
+    their merge hash-partitioned by ``(keys, prev, curr)``, so joining on the pair shuffles
+    only the link side; source rows are spread by ``curr`` and match no link.
     """
-    external = frequent.where(F.col("prev") < 0).select(
-        *keys, "prev", "curr", F.lit(EXTERNAL).alias("type"), "n"
-    )
     edges = links.select(
         *DIM_KEYS,
         F.col("from_id").alias("prev"),
         F.col("to_id").alias("curr"),
         F.lit(True).alias("linked"),
     )
-    internal = (
-        frequent.where(F.col("prev") >= 0)
-        .join(edges, [*DIM_KEYS, "prev", "curr"], "left")
-        .select(
-            *keys,
-            "prev",
-            "curr",
-            F.when(F.col("linked"), F.lit(LINK)).otherwise(F.lit(OTHER)).alias("type"),
-            "n",
-        )
+    return frequent.join(edges, [*DIM_KEYS, "prev", "curr"], "left").select(
+        *keys,
+        "prev",
+        "curr",
+        F.when(F.col("prev") < 0, F.lit(EXTERNAL))
+        .when(F.col("linked"), F.lit(LINK))
+        .otherwise(F.lit(OTHER))
+        .alias("type"),
+        "n",
     )
-    return external.unionByName(internal)
 
 
 def ids_to_titles(labelled: DataFrame, page: DataFrame, keys: Sequence[str] = DIM_KEYS) -> DataFrame:
@@ -166,43 +187,41 @@ def ids_to_titles(labelled: DataFrame, page: DataFrame, keys: Sequence[str] = DI
 
     Both ends must be namespace-0 pages that are not redirects (source pages qualify), so a
     redirect as ``prev``, a double or dangling redirect as ``curr`` and any other namespace
-    drop.  Source ids, the hot ``prev`` values, take their titles from a constant map
-    instead of a join.
+    drop.  Source ids - the hot ``prev`` values - take their titles from a constant map and
+    join with a salted key that matches no page (see :func:`_spread_id_key`).
     """
     valid = page.where(
         (F.col("page_namespace") == ARTICLE_NAMESPACE) & ~F.col("page_is_redirect")
     ).select(*DIM_KEYS, "page_id", "page_title")
-    curr_titles = valid.unionByName(
-        page.groupBy(*DIM_KEYS).agg(F.count(F.lit(1)).alias("pages")).select(
-            *DIM_KEYS,
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(pid).cast("bigint").alias("page_id"), F.lit(t).alias("page_title"))
-                        for pid, t in SOURCE_PAGES
-                    ]
-                )
-            ),
-        )
+    langs_with_pages = page.groupBy(*DIM_KEYS).agg(F.count(F.lit(1)).alias("pages"))
+    source_rows = langs_with_pages.select(
+        *DIM_KEYS,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(pid).cast("bigint").alias("page_id"), F.lit(t).alias("page_title"))
+                    for pid, t in SOURCE_PAGES
+                ]
+            )
+        ),
     )
-    loops_dropped = labelled.where(F.col("prev") != F.col("curr"))
-    with_curr = loops_dropped.join(
-        curr_titles.select(*DIM_KEYS, F.col("page_id").alias("curr"), F.col("page_title").alias("curr_title")),
-        [*DIM_KEYS, "curr"],
+    curr_titles = valid.unionByName(source_rows).select(
+        *DIM_KEYS, F.col("page_id").alias("curr"), F.col("page_title").alias("curr_title")
     )
-    from_source = with_curr.where(F.col("prev") < 0).select(
-        *keys,
-        source_title_of_id(F.col("prev")).alias("prev"),
-        F.col("curr_title").alias("curr"),
-        "type",
-        "n",
+    prev_titles = valid.select(
+        *DIM_KEYS, F.col("page_id").alias("_prev_key"), F.col("page_title").alias("article_title")
     )
-    from_article = (
-        with_curr.where(F.col("prev") >= 0)
-        .join(
-            valid.select(*DIM_KEYS, F.col("page_id").alias("prev"), F.col("page_title").alias("prev_title")),
-            [*DIM_KEYS, "prev"],
+    return (
+        labelled.where(F.col("prev") != F.col("curr"))
+        .join(curr_titles, [*DIM_KEYS, "curr"])
+        .withColumn("_prev_key", _spread_id_key(F.col("prev"), F.col("curr")))
+        .join(prev_titles, [*DIM_KEYS, "_prev_key"], "left")
+        .select(
+            *keys,
+            F.coalesce(source_title_of_id(F.col("prev")), F.col("article_title")).alias("prev"),
+            F.col("curr_title").alias("curr"),
+            "type",
+            "n",
         )
-        .select(*keys, F.col("prev_title").alias("prev"), F.col("curr_title").alias("curr"), "type", "n")
+        .where(F.col("prev").isNotNull())
     )
-    return from_source.unionByName(from_article)

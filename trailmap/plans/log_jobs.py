@@ -300,18 +300,25 @@ REQUEST_KEY = ("hostname", "sequence")
 REQUEST_PARTITIONS = ("year", "month", "day", "hour")
 
 
-def upsert_requests(new_requests: DataFrame, target: str) -> None:
+def upsert_requests(new_requests: DataFrame, target: str, buckets_per_hour: int = 1) -> None:
     """Merges ``new_requests`` into the request table at ``target``, one row per request.
 
     Copies of a request are identical, partition columns included, so deduplication is
     per partition: only the partitions present in the new rows are read back, merged with the
     new rows, deduplicated on ``(hostname, sequence)`` and replaced with dynamic partition
-    overwrite.  The merged rows are checkpointed first (to ``spark.checkpoint.dir``), which
-    cuts the plan's dependency on the files being replaced.  Rerunning with the same input, or
-    merging a partition twice, changes nothing.
+    overwrite.
+
+    The rows are shuffled once, by partition hour and a hash bucket of the request key;
+    the bucket is also a (redundant) grouping key, so the deduplication reuses that
+    distribution, and each task writes the files of a few (hour, bucket) groups instead of
+    a file for every hour.  The number of writer tasks is fixed to
+    ``spark.sql.shuffle.partitions`` so adaptive execution does not merge them into a few
+    tasks that write every partition folder serially.  Raise ``buckets_per_hour`` when an hour holds more rows than
+    one task should write.  The merged rows are checkpointed (to ``spark.checkpoint.dir``)
+    before the write, which cuts the plan's dependency on the files being replaced.
+    Rerunning with the same input, or merging a partition twice, changes nothing.
     """
     spark = new_requests.sparkSession
-    keys = [*REQUEST_PARTITIONS, *REQUEST_KEY]
     merged = new_requests
     try:
         existing = spark.read.schema(new_requests.schema).parquet(target)
@@ -320,7 +327,15 @@ def upsert_requests(new_requests: DataFrame, target: str) -> None:
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    deduped = merged.dropDuplicates(keys).checkpoint(eager=True)
+    bucket = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(buckets_per_hour)).alias("_bucket")
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    deduped = (
+        merged.withColumn("_bucket", bucket)
+        .repartition(writers, *REQUEST_PARTITIONS, "_bucket")
+        .dropDuplicates([*REQUEST_PARTITIONS, "_bucket", *REQUEST_KEY])
+        .drop("_bucket")
+        .checkpoint(eager=True)
+    )
     replace_partitions(deduped, target, REQUEST_PARTITIONS)
 
 
