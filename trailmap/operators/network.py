@@ -1,9 +1,9 @@
 """Graph analytics over the article navigation graph: PageRank and connected components.
 
 Both are iterative DataFrame jobs.  Each round is a join of the edge list with the current
-node values plus an aggregation.  The values are checkpointed (to ``spark.checkpoint.dir``)
-after every round, so the lineage stays one round long and a lost executor recomputes at most
-one round.
+node values plus an aggregation.  The values are written as a table below
+``spark.checkpoint.dir`` after every round and read back, so every round plans in constant
+time and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmap.site import EXTERNAL
+from trailmap.sources.storage import Materializer
 
 DAMPING = 0.85
 
@@ -34,32 +35,32 @@ def article_nodes(graph: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
     """Weighted PageRank with damping 0.85; dangling mass is spread evenly; ranks sum to 1.
 
     Each round joins the ranks with the normalised edge list and aggregates the inflow per
-    node; the new ranks are checkpointed, which keeps every round's plan the same size.  One
-    aggregation per round yields both the L1 change (the stopping test, ``< tol``) and the
-    rank mass on nodes without out-edges, which the next round spreads over all nodes.
+    node.  The new ranks are written as a table and read back (see
+    :class:`trailmap.sources.storage.Materializer`), and the same write observes the L1 change
+    (the stopping test, ``< tol``) and the rank mass on nodes without out-edges, which the
+    next round spreads over all nodes: one job per round.
     """
-    nodes = article_nodes(graph).checkpoint()
-    n_nodes = nodes.count()
+    spark = graph.sparkSession
+    keep = Materializer(spark, "pagerank")
+    nodes, stats = keep(article_nodes(graph), F.count(F.lit(1)).alias("n"))
+    n_nodes = stats["n"]
     if n_nodes == 0:
         return nodes.select(F.col("node").alias("title"), F.lit(0.0).alias("rank"))
     edges = article_edges(graph)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = (
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    )
-    flagged = (
+    transitions, _ = keep(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    flagged, stats = keep(
         nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .checkpoint()
+        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n_nodes).alias("rank")),
+        F.count(F.when(~F.col("has_out"), 1)).alias("dangling_nodes"),
     )
     base = (1.0 - DAMPING) / n_nodes
-
-    ranks = flagged.select("node", "has_out", F.lit(1.0 / n_nodes).alias("rank")).checkpoint()
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    ranks = flagged
+    dangling = stats["dangling_nodes"] / n_nodes
     for _ in range(max_iter):
         inflow = (
             ranks.select("node", "rank")
@@ -67,24 +68,14 @@ def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 300) -> DataF
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        new = (
-            flagged.join(inflow, "node", "left")
-            .join(ranks.select("node", F.col("rank").alias("old")), "node")
-            .select(
-                "node",
-                "has_out",
-                (F.lit(base) + F.lit(DAMPING) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n_nodes))).alias(
-                    "rank"
-                ),
-                "old",
-            )
-            .checkpoint()
-        )
-        stats = new.agg(
+        new_rank = F.lit(base) + F.lit(DAMPING) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n_nodes))
+        new = ranks.join(inflow, "node", "left").select("node", "has_out", new_rank.alias("rank"), F.col("rank").alias("old"))
+        ranks, stats = keep(
+            new,
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
+        )
+        ranks = ranks.drop("old")
         dangling = stats["dangling"]
         if stats["delta"] < tol:
             break
@@ -97,26 +88,28 @@ def connected_components(graph: DataFrame, max_iter: int = 1000) -> DataFrame:
     Every node starts labelled with its own title and repeatedly takes the smallest label
     among itself and its neighbours (edges in both directions) until no label changes.  The
     label is the component's smallest title (byte order of UTF-8, which is code point order).
+    Each round is written as a table and observes how many labels changed.
     """
+    keep = Materializer(graph.sparkSession, "components")
     edges = article_edges(graph)
-    both = (
+    both, _ = keep(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
-    labels = article_nodes(graph).select("node", F.col("node").alias("label")).checkpoint()
+    labels, _ = keep(article_nodes(graph).select("node", F.col("node").alias("label")))
     for _ in range(max_iter):
         offers = labels.join(both, labels["node"] == both["src"]).select(F.col("dst").alias("node"), "label")
         updated = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+            labels.unionByName(offers)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"))
+            .join(labels.withColumnRenamed("label", "old"), "node")
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = updated
-        if changed == 0:
+        labels, stats = keep(updated, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("changed"))
+        labels = labels.drop("old")
+        if stats["changed"] == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(

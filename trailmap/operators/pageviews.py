@@ -32,7 +32,9 @@ PAGEVIEW_COLUMNS = (
 def pageview_condition(project_class: str, lang: str | Column | None) -> Column:
     """Text-source, human page views of one site family (and language, unless ``lang`` is None).
 
-    Every comparison is exact; a null fails it.
+    Every comparison is exact; a null fails it, as a ``where`` drops rows whose condition is
+    null.  The conjuncts are plain comparisons so Catalyst pushes them into the Parquet scan,
+    struct fields included.
     """
     cond = (
         (F.col("webrequest_source") == "text")
@@ -42,7 +44,7 @@ def pageview_condition(project_class: str, lang: str | Column | None) -> Column:
     )
     if lang is not None:
         cond = cond & (F.col("normalized_host.project") == lang)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_pageviews(requests: DataFrame, site: Site, extra: Sequence[str] = ()) -> DataFrame:

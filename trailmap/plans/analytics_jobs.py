@@ -29,7 +29,8 @@ def graph_components(spark, base_dir, lang="en", start=None, stop=None, min_coun
     return network.connected_components(_graph(spark, base_dir, lang, start, stop, min_count))
 
 
-def _transitions(spark, base_dir, lang, start, stop, keep=()):
+def transitions_of(spark, base_dir, lang="en", start=None, stop=None, keep=()) -> DataFrame:
+    """``(prev, curr)`` transitions of one language's page views over a date range."""
     site = Site(lang)
     views = filter_pageviews(read_requests(spark, base_dir, start, stop), site)
     return extract_transitions(views, site.hosts, site.article_path, keep=keep)
@@ -55,7 +56,7 @@ def approx_distinct_pairs_per_day(spark, base_dir, lang="en", start=None, stop=N
 
 def approx_heavy_pairs(spark, base_dir, lang="en", start=None, stop=None) -> DataFrame:
     """Transitions holding at least 0.1% of all, found in one bounded-memory pass."""
-    return sketches.heavy_pairs(_transitions(spark, base_dir, lang, start, stop))
+    return sketches.heavy_pairs(transitions_of(spark, base_dir, lang, start, stop))
 
 
 def approx_count_quantiles(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:

@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_LOG = "_commits"
@@ -74,3 +74,31 @@ def latest_version(spark: SparkSession, path: str) -> str:
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of the table at ``path``."""
     return spark.read.parquet(f"{path}/v={latest_version(spark, path)}")
+
+
+class Materializer:
+    """Writes intermediate results of an iterative job as tables below ``spark.checkpoint.dir``.
+
+    Reading a written table back gives a plan with no lineage, so every round of an
+    iteration plans and runs in constant time, and a lost executor never recomputes earlier
+    rounds.  Each job run uses its own folder.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = work_dir(spark, "iterations", f"{job}-{run_id()}")
+        self.count = 0
+
+    def __call__(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+        """Writes ``df`` and reads it back; ``metrics`` are aggregate columns computed during
+        the same write (through ``observe``) and returned as a dict."""
+        self.count += 1
+        path = f"{self.root}/{self.count:05d}"
+        values: dict = {}
+        if metrics:
+            observation = Observation(f"round-{self.count}")
+            df.observe(observation, *metrics).write.parquet(path)
+            values = observation.get
+        else:
+            df.write.parquet(path)
+        return self.spark.read.parquet(path), values
