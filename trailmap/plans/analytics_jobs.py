@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trailmap.functions.urls import url_host
 from trailmap.operators import network, sketches
 from trailmap.operators.pageviews import extract_transitions, filter_pageviews
-from trailmap.plans.graph_jobs import _graph
+from trailmap.plans.graph_jobs import built_graph
 from trailmap.plans.sql_common import graph_ctes
 from trailmap.site import DEFAULT_MIN_COUNT, Site
 from trailmap.sources.storage import run_id, work_dir
@@ -21,12 +21,12 @@ from trailmap.sources.tsv import export_tsv, read_tsv
 
 def graph_pagerank(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Weighted PageRank of the articles over the graph's non-external transitions."""
-    return network.pagerank(_graph(spark, base_dir, lang, start, stop, min_count))
+    return network.pagerank(built_graph(spark, base_dir, lang, start, stop, min_count))
 
 
 def graph_components(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Weakly connected components of the article graph, labelled by their smallest title."""
-    return network.connected_components(_graph(spark, base_dir, lang, start, stop, min_count))
+    return network.connected_components(built_graph(spark, base_dir, lang, start, stop, min_count))
 
 
 def transitions_of(spark, base_dir, lang="en", start=None, stop=None, keep=()) -> DataFrame:
@@ -61,7 +61,7 @@ def approx_heavy_pairs(spark, base_dir, lang="en", start=None, stop=None) -> Dat
 
 def approx_count_quantiles(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of pair counts per transition type."""
-    return sketches.count_quantiles(_graph(spark, base_dir, lang, start, stop, min_count))
+    return sketches.count_quantiles(built_graph(spark, base_dir, lang, start, stop, min_count))
 
 
 def graph_tsv_export(
@@ -69,7 +69,7 @@ def graph_tsv_export(
 ) -> DataFrame:
     """Exports the graph as gzip-compressed TSV and returns the export read back."""
     path = out_dir or work_dir(spark, "exports", f"navigation_graph-{lang}-{run_id()}")
-    export_tsv(_graph(spark, base_dir, lang, start, stop, min_count), path)
+    export_tsv(built_graph(spark, base_dir, lang, start, stop, min_count), path)
     return read_tsv(spark, path)
 
 

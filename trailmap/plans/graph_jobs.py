@@ -42,7 +42,8 @@ def load_inputs(spark: SparkSession, base_dir: str) -> GraphInputs:
     )
 
 
-def _graph(spark, base_dir, lang, start, stop, min_count) -> DataFrame:
+def built_graph(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
+    """The navigation graph of one language, built lazily from the tables in ``base_dir``."""
     return build_graph(load_inputs(spark, base_dir), Site(lang), start, stop, min_count)
 
 
@@ -71,7 +72,7 @@ def navigation_graph(
     """
     path = out_dir or work_dir(spark, "navigation_graph")
     period = f"{as_date(start) or 'all'}_{as_date(stop) or 'all'}_min{int(min_count)}"
-    graph = _graph(spark, base_dir, lang, start, stop, min_count)
+    graph = built_graph(spark, base_dir, lang, start, stop, min_count)
     replace_partitions(
         graph.withColumn("lang", F.lit(lang)).withColumn("period", F.lit(period)), path, ["lang", "period"]
     )
@@ -180,12 +181,12 @@ UNION ALL SELECT 7, 'graph', count(*), coalesce(sum(n), 0)::BIGINT FROM graph
 
 def graph_totals(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Total pairs and requests of the graph."""
-    return reports.graph_totals(_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.graph_totals(built_graph(spark, base_dir, lang, start, stop, min_count))
 
 
 def graph_totals_by_type(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Pairs and requests of the graph per transition type."""
-    return reports.totals_by_type(_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.totals_by_type(built_graph(spark, base_dir, lang, start, stop, min_count))
 
 
 def labelled_totals_by_type(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
@@ -195,58 +196,58 @@ def labelled_totals_by_type(spark, base_dir, lang="en", start=None, stop=None, m
 
 def external_totals_by_source(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Requests per source page among the graph's external rows."""
-    return reports.totals_by_source(_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.totals_by_source(built_graph(spark, base_dir, lang, start, stop, min_count))
 
 
 def top_unlinked_pairs(
     spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT, type_=OTHER, k=10
 ) -> DataFrame:
     """The heaviest pairs of one type, by default transitions between unlinked articles."""
-    return reports.top_pairs(_graph(spark, base_dir, lang, start, stop, min_count), type_, k)
+    return reports.top_pairs(built_graph(spark, base_dir, lang, start, stop, min_count), type_, k)
 
 
 def namespace_leaks(
     spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT, pattern="Talk:"
 ) -> DataFrame:
     """Graph rows whose target title carries a namespace prefix; expected empty."""
-    return reports.namespace_leaks(_graph(spark, base_dir, lang, start, stop, min_count), pattern)
+    return reports.namespace_leaks(built_graph(spark, base_dir, lang, start, stop, min_count), pattern)
 
 
 def graph_pair_lookup(
     spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT, prev=None, curr=None
 ) -> DataFrame:
     """Graph rows by referring title, target title, or both."""
-    return reports.lookup_pairs(_graph(spark, base_dir, lang, start, stop, min_count), prev, curr)
+    return reports.lookup_pairs(built_graph(spark, base_dir, lang, start, stop, min_count), prev, curr)
 
 
 def top_sources_per_article(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT, k=5) -> DataFrame:
     """For each article, its ``k`` heaviest incoming transitions."""
-    g = _graph(spark, base_dir, lang, start, stop, min_count)
+    g = built_graph(spark, base_dir, lang, start, stop, min_count)
     return reports.top_k_per_group(g, "curr", k, tie_cols=("prev", "type")).select("curr", "prev", "type", "n")
 
 
 def top_destinations_per_page(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT, k=5) -> DataFrame:
     """For each referring page or source, the ``k`` articles its readers went to most."""
-    g = _graph(spark, base_dir, lang, start, stop, min_count)
+    g = built_graph(spark, base_dir, lang, start, stop, min_count)
     return reports.top_k_per_group(g, "prev", k, tie_cols=("curr", "type")).select("prev", "curr", "type", "n")
 
 
 def article_traffic_mix(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Per article: total traffic and the share from search, outside, empty, internal, other
     sources and from articles."""
-    return reports.traffic_mix(_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.traffic_mix(built_graph(spark, base_dir, lang, start, stop, min_count))
 
 
 def article_in_out(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Incoming and outgoing pairs and requests of every title in the graph."""
-    return reports.in_out(_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.in_out(built_graph(spark, base_dir, lang, start, stop, min_count))
 
 
 def threshold_sensitivity(
     spark, base_dir, lang="en", start=None, stop=None, thresholds: Sequence[int] = (0, 5, 10, 20, 50, 100)
 ) -> DataFrame:
     """Graph pairs and requests for each count threshold, from a single build."""
-    return reports.threshold_totals(_graph(spark, base_dir, lang, start, stop, 0), thresholds)
+    return reports.threshold_totals(built_graph(spark, base_dir, lang, start, stop, 0), thresholds)
 
 
 def link_usage_per_page(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
@@ -377,7 +378,7 @@ def redirect_only_links(spark, base_dir, lang="en", start=None, stop=None, min_c
 def redirect_title_leaks(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Graph rows whose prev or curr title is a redirect title; both counts expected 0."""
     page = read_table(spark, base_dir, PAGE_TABLE).where(F.col("lang") == lang)
-    return audits.redirect_title_leaks(_graph(spark, base_dir, lang, start, stop, min_count), page)
+    return audits.redirect_title_leaks(built_graph(spark, base_dir, lang, start, stop, min_count), page)
 
 
 UNRESOLVED_REDIRECT_PAIRS_SQL = graph_ctes() + (
