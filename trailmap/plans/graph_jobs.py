@@ -20,7 +20,7 @@ from trailmap.operators.dimensions import prepare_pagelinks, prepare_redirects,
 from trailmap.plans.navigation import GraphInputs, build_graph, build_graphs, graph_stages
 from trailmap.plans.sql_common import graph_ctes
 from trailmap.site import DEFAULT_MIN_COUNT, OTHER, Site
-from trailmap.sources.storage import replace_partitions, work_dir
+from trailmap.sources.storage import replace_partitions, run_id, work_dir
 from trailmap.sources.tables import (
     PAGE_TABLE,
     PAGELINKS_TABLE,
@@ -68,9 +68,9 @@ def navigation_graph(
     The graph is written into a table partitioned by ``lang`` and ``period`` (the date range)
     with dynamic partition overwrite: the graph for this language and range is replaced as
     a whole at job commit, other graphs stay, and a rerun after a stop stores the same rows.
-    ``out_dir`` defaults to a folder below ``spark.checkpoint.dir``.
+    Without ``out_dir`` the graph goes to a fresh folder below ``spark.checkpoint.dir``.
     """
-    path = out_dir or work_dir(spark, "navigation_graph")
+    path = out_dir or work_dir(spark, "navigation_graph", run_id())
     period = f"{as_date(start) or 'all'}_{as_date(stop) or 'all'}_min{int(min_count)}"
     graph = built_graph(spark, base_dir, lang, start, stop, min_count)
     replace_partitions(
@@ -95,6 +95,7 @@ def navigation_graphs_by_month(
     Slices are written partitioned by ``lang`` and ``month`` with dynamic partition overwrite,
     so a run replaces exactly the slices it builds; ``slices`` restricts a run to some
     ``(lang, 'YYYY-MM')`` slices, e.g. to redo only those.  Returns the stored slices.
+    Without ``out_dir`` the slices go to a fresh folder below ``spark.checkpoint.dir``.
     """
     inputs = load_inputs(spark, base_dir)
     sites = read_table(spark, base_dir, SITE_TABLE)
@@ -107,7 +108,7 @@ def navigation_graphs_by_month(
             )
         inputs = GraphInputs(inputs.requests.where(wanted), inputs.page, inputs.redirect, inputs.pagelinks)
     graphs = build_graphs(inputs, sites, min_count=min_count)
-    path = out_dir or work_dir(spark, "navigation_graphs_by_month")
+    path = out_dir or work_dir(spark, "navigation_graphs_by_month", run_id())
     replace_partitions(graphs, path, ["lang", "month"])
     stored = spark.read.parquet(path)
     if slices:

@@ -21,7 +21,7 @@ from trailmap.plans.sql_common import (
     transitions_ctes,
 )
 from trailmap.site import ARTICLE_NAMESPACE, Site
-from trailmap.sources.storage import replace_partitions, work_dir
+from trailmap.sources.storage import replace_partitions, run_id, work_dir
 from trailmap.sources.tables import (
     PAGE_TABLE,
     REDIRECT_TABLE,
@@ -268,7 +268,7 @@ SELECT prev, decoded, requests FROM d WHERE decoded IN (SELECT page_title FROM t
 
 
 def daily_title_pairs(
-    spark, base_dir, lang="en", start=None, stop=None, out_dir: str | None = None
+    spark, base_dir, lang="en", start=None, stop=None, out_dir: str | None = None, buckets_per_day: int = 8
 ) -> DataFrame:
     """Title pair counts per partition day, stored one partition per day.
 
@@ -276,12 +276,18 @@ def daily_title_pairs(
     its range, so rerunning a day replaces only that day and a restart after a stop
     rewrites the range without skipping or repeating a day.  Summing ``n`` over any days
     gives that period's title pair counts.  Returns the stored days of the range.
+
+    The counts are aggregated with map-side combining first; only the (much smaller) result
+    is redistributed by day and a hash bucket of the pair, so each writer task fills a few
+    day folders instead of every task writing every day.  Without ``out_dir`` the days go to a
+    fresh folder below ``spark.checkpoint.dir``.
     """
     site = Site(lang)
     views = filter_pageviews(read_requests(spark, base_dir, start, stop), site)
     tr = extract_transitions(views.withColumn("day", partition_date()), site.hosts, site.article_path, keep=("day",))
-    counts = count_pairs(tr, ("day",))
-    path = out_dir or work_dir(spark, "daily_title_pairs", f"lang={lang}")
+    bucket = F.pmod(F.xxhash64("prev", "curr"), F.lit(buckets_per_day))
+    counts = count_pairs(tr, ("day",)).repartition("day", bucket)
+    path = out_dir or work_dir(spark, "daily_title_pairs", f"lang={lang}", run_id())
     replace_partitions(counts, path, ["day"])
     stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
     if start is not None:
@@ -340,9 +346,13 @@ def upsert_requests(new_requests: DataFrame, target: str, buckets_per_hour: int
 
 
 def request_dedup(spark, base_dir, out_dir: str | None = None) -> DataFrame:
-    """The request log with each request once, stored partitioned like the source."""
+    """The request log with each request once, stored partitioned like the source.
+
+    With ``out_dir`` the rows are merged into the table there (an upsert); without it they go
+    to a fresh folder below ``spark.checkpoint.dir``.
+    """
     requests = read_table(spark, base_dir, REQUEST_TABLE)
-    target = out_dir or work_dir(spark, "request_dedup")
+    target = out_dir or work_dir(spark, "request_dedup", run_id())
     upsert_requests(requests, target)
     stored = spark.read.parquet(target)
     return stored.select(*requests.columns)

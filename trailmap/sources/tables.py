@@ -41,19 +41,30 @@ def partition_date(prefix: str = "") -> Column:
     return F.make_date(F.col(prefix + "year"), F.col(prefix + "month"), F.col(prefix + "day"))
 
 
+def _on_or_after(d: dt.date) -> Column:
+    y, m, day = F.col("year"), F.col("month"), F.col("day")
+    return (y > d.year) | ((y == d.year) & (m > d.month)) | ((y == d.year) & (m == d.month) & (day >= d.day))
+
+
+def _on_or_before(d: dt.date) -> Column:
+    y, m, day = F.col("year"), F.col("month"), F.col("day")
+    return (y < d.year) | ((y == d.year) & (m < d.month)) | ((y == d.year) & (m == d.month) & (day <= d.day))
+
+
 def date_range_filter(start: DateLike = None, stop: DateLike = None, hour: int | None = None) -> Column:
     """Predicate selecting partitions whose date lies in ``[start, stop]`` (both included).
 
-    Besides the exact ``make_date`` test it adds plain bounds on ``year`` so that the predicate
-    also prunes row groups of an unpartitioned file; on a table partitioned by
-    year/month/day/hour the whole predicate becomes a partition filter.
+    Each bound is written twice: as plain comparisons on ``year``, ``month`` and ``day``,
+    which Spark pushes into the Parquet scan (row groups outside the range are skipped, and
+    on a table partitioned by year/month/day/hour whole partitions are pruned), and as the
+    exact ``make_date`` test.
     """
     start, stop = as_date(start), as_date(stop)
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("year") >= start.year) & (partition_date() >= F.lit(start))
+        cond = cond & _on_or_after(start) & (partition_date() >= F.lit(start))
     if stop is not None:
-        cond = cond & (F.col("year") <= stop.year) & (partition_date() <= F.lit(stop))
+        cond = cond & _on_or_before(stop) & (partition_date() <= F.lit(stop))
     if hour is not None:
         cond = cond & (F.col("hour") == hour)
     return cond
