@@ -182,6 +182,11 @@ def label_link_types(frequent: DataFrame, links: DataFrame, keys: Sequence[str]
     )
 
 
+def drop_self_loops(labelled: DataFrame) -> DataFrame:
+    """Removes pairs whose two (resolved) ids are equal."""
+    return labelled.where(F.col("prev") != F.col("curr"))
+
+
 def ids_to_titles(labelled: DataFrame, page: DataFrame, keys: Sequence[str] = DIM_KEYS) -> DataFrame:
     """Drops self-loops and replaces both ids by titles.
 
@@ -212,7 +217,7 @@ def ids_to_titles(labelled: DataFrame, page: DataFrame, keys: Sequence[str] = DI
         *DIM_KEYS, F.col("page_id").alias("_prev_key"), F.col("page_title").alias("article_title")
     )
     return (
-        labelled.where(F.col("prev") != F.col("curr"))
+        drop_self_loops(labelled)
         .join(curr_titles, [*DIM_KEYS, "curr"])
         .withColumn("_prev_key", _spread_id_key(F.col("prev"), F.col("curr")))
         .join(prev_titles, [*DIM_KEYS, "_prev_key"], "left")

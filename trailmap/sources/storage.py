@@ -49,6 +49,14 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     )
 
 
+def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_cols: Sequence[str] = ()) -> None:
+    """Replaces the catalog table ``name`` with ``df`` (e.g. a stage kept for inspection)."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.saveAsTable(name)
+
+
 def publish_version(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> str:
     """Writes ``df`` as a new version of the table at ``path`` and commits it; returns the version."""
     spark = df.sparkSession
