@@ -106,3 +106,17 @@ def test_streaming_dedup_restart_does_not_re_emit(spark, sf0001, tmp_path):
     second = stream_jobs.streaming_request_dedup(spark, sf0001, out_dir=out).count()
     distinct = spark.read.parquet(os.path.join(sf0001, "webrequest.parquet")).select("hostname", "sequence").distinct().count()
     assert first == second == distinct
+
+
+def test_month_over_month_equals_two_single_month_graphs(spark, sf001):
+    got = {
+        (r.prev, r.curr, r.type): (r.n_a, r.n_b, r.change)
+        for r in graph_jobs.graph_month_over_month(spark, sf001, "en", "2026-03", "2026-04").collect()
+    }
+    sums: dict = {}
+    for slot, (start, stop) in enumerate((("2026-03-01", "2026-03-31"), ("2026-04-01", "2026-04-30"))):
+        for r in graph_jobs.built_graph(spark, sf001, "en", start, stop, 10).collect():
+            both = sums.setdefault((r.prev, r.curr, r.type), [0, 0])
+            both[slot] += r.n
+    expected = {k: (a, b, b - a) for k, (a, b) in sums.items()}
+    assert got == expected
