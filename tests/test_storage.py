@@ -120,3 +120,14 @@ def test_month_over_month_equals_two_single_month_graphs(spark, sf001):
             both[slot] += r.n
     expected = {k: (a, b, b - a) for k, (a, b) in sums.items()}
     assert got == expected
+
+
+def test_save_table_replaces_a_catalog_table(spark):
+    from trailmap.sources.storage import save_table
+
+    first = spark.createDataFrame([("a", "b", "other", 11)], "prev string, curr string, type string, n bigint")
+    second = spark.createDataFrame([("c", "d", "link", 12)], first.schema)
+    save_table(first, "saved_graph_for_test")
+    save_table(second, "saved_graph_for_test")
+    assert [tuple(r) for r in spark.table("saved_graph_for_test").collect()] == [("c", "d", "link", 12)]
+    spark.sql("DROP TABLE saved_graph_for_test")
