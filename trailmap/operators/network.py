@@ -39,7 +39,7 @@ def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 500) -> DataF
     """Weighted PageRank with damping 0.85; dangling mass is spread evenly; ranks sum to 1.
 
     Each round joins the ranks with the normalised edge list and aggregates the inflow per
-    node.  The new ranks are written as a table and read back (see
+    node (one shuffle).  The new ranks are written as a table and read back (see
     :class:`trailmap.sources.storage.Materializer`), and the same write observes the L1 change
     (the stopping test, ``< tol``) and the rank mass on nodes without out-edges, which the
     next round spreads over all nodes: one job per round.
@@ -62,14 +62,24 @@ def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 500) -> DataF
     ranks = flagged
     dangling = stats["dangling_nodes"] / n_nodes
     for _ in range(max_iter):
-        inflow = (
-            ranks.select("node", "rank")
-            .join(transitions, F.col("node") == F.col("src"))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+        # every node's own row carries its flag and old rank into the same aggregation that
+        # sums its inflow, so a round is one join and one shuffle
+        contributions = ranks.join(transitions, F.col("node") == F.col("src")).select(
+            F.col("dst").alias("node"),
+            (F.col("rank") * F.col("p")).alias("inflow"),
+            F.lit(None).cast("boolean").alias("has_out"),
+            F.lit(None).cast("double").alias("old"),
+        )
+        own = ranks.select("node", F.lit(0.0).alias("inflow"), "has_out", F.col("rank").alias("old"))
+        summed = contributions.unionByName(own).groupBy("node").agg(
+            F.sum("inflow").alias("inflow"), F.max("has_out").alias("has_out"), F.max("old").alias("old")
+        )
+        new = summed.select(
+            "node",
+            "has_out",
+            (F.lit(base) + F.lit(DAMPING) * (F.col("inflow") + F.lit(dangling / n_nodes))).alias("rank"),
+            "old",
         )
-        new_rank = F.lit(base) + F.lit(DAMPING) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n_nodes))
-        new = ranks.join(inflow, "node", "left").select("node", "has_out", new_rank.alias("rank"), F.col("rank").alias("old"))
         ranks, stats = keep(
             new,
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
@@ -100,12 +110,14 @@ def connected_components(graph: DataFrame, max_iter: int = 1000) -> DataFrame:
     )
     labels, _ = keep(article_nodes(graph).select("node", F.col("node").alias("label")))
     for _ in range(max_iter):
-        offers = labels.join(both, labels["node"] == both["src"]).select(F.col("dst").alias("node"), "label")
-        updated = (
-            labels.unionByName(offers)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .join(labels.withColumnRenamed("label", "old"), "node")
+        # a node's own row brings its current label, as offer and as the old value, into the
+        # aggregation that takes the neighbours' minimum: one join and one shuffle per round
+        offers = labels.join(both, labels["node"] == both["src"]).select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
+        )
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        updated = offers.unionByName(own).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
         )
         labels, stats = keep(updated, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("changed"))
         labels = labels.drop("old")

@@ -100,3 +100,28 @@ def dimension(spark: SparkSession, base_dir: str, name: str, lang: str | None =
     """A dimension table, optionally restricted to one language (pushed into the scan)."""
     df = read_table(spark, base_dir, name)
     return df if lang is None else df.where(F.col("lang") == lang)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    key: str,
+    lower: int,
+    upper: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Reads a dimension table from a database in ``partitions`` parallel range queries on the
+    integer column ``key`` (e.g. ``page_id``), so executors share the import instead of one
+    connection pulling the whole table.  ``lower``/``upper`` only shape the ranges; rows
+    outside them are still read, by the first and last range."""
+    return spark.read.jdbc(
+        url,
+        table,
+        column=key,
+        lowerBound=lower,
+        upperBound=upper,
+        numPartitions=partitions,
+        properties=properties or {},
+    )
