@@ -73,10 +73,10 @@ def test_only_bounded_sides_are_broadcast(spark):
 
 def test_same_result_under_other_partition_counts(spark):
     inputs = load_inputs(spark, os.path.join(data_root(), "sf0.01"))
-    reference = sorted(tuple(r) for r in build_graph(inputs, Site("en")).collect())
+    expected = sorted(tuple(r) for r in build_graph(inputs, Site("en")).collect())
     for partitions in ("1", "37"):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
         try:
-            assert sorted(tuple(r) for r in build_graph(inputs, Site("en")).collect()) == reference
+            assert sorted(tuple(r) for r in build_graph(inputs, Site("en")).collect()) == expected
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -16,18 +16,6 @@ from pyspark.sql import functions as F
 from trailmap.functions.urls import referer_attribution
 from trailmap.site import Site
 
-PAGEVIEW_COLUMNS = (
-    "hostname",
-    "sequence",
-    "referer",
-    "referer_class",
-    "page_title",
-    "year",
-    "month",
-    "day",
-    "hour",
-)
-
 
 def pageview_condition(project_class: str, lang: str | Column | None) -> Column:
     """Text-source, human page views of one site family (and language, unless ``lang`` is None).

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trailmap.operators import audits, reports
 from trailmap.operators.dimensions import prepare_pagelinks, prepare_redirects, resolved_links
-from trailmap.plans.navigation import GraphInputs, build_graph, build_graphs, graph_stages
+from trailmap.plans.navigation import STAGE_NAMES, GraphInputs, build_graph, build_graphs, graph_stages
 from trailmap.plans.sql_common import graph_ctes
 from trailmap.site import DEFAULT_MIN_COUNT, OTHER, Site
 from trailmap.sources.storage import replace_partitions, run_id, work_dir
@@ -151,7 +151,7 @@ def stage_request_totals(spark, base_dir, lang="en", start=None, stop=None, min_
     """Rows and requests at each stage of the build, showing where traffic is lost."""
     stages = _stages(spark, base_dir, lang, start, stop, min_count)
     out = None
-    for no, name in enumerate(("transitions", "pairs", "id_pairs", "resolved", "frequent", "labelled", "graph"), 1):
+    for no, name in enumerate(STAGE_NAMES, 1):
         df = stages[name]
         req = F.count(F.lit(1)) if name == "transitions" else F.coalesce(F.sum("n"), F.lit(0))
         part = df.agg(F.count(F.lit(1)).alias("rows"), req.cast("bigint").alias("requests")).select(
