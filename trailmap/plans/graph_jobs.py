@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trailmap.operators import audits, reports
 from trailmap.operators.dimensions import prepare_pagelinks, prepare_redirects, resolved_links
 from trailmap.plans.navigation import STAGE_NAMES, GraphInputs, build_graph, build_graphs, graph_stages
-from trailmap.plans.sql_common import graph_ctes
+from trailmap.plans.sql_common import graph_ctes, graphs_by_month_sql
 from trailmap.site import DEFAULT_MIN_COUNT, OTHER, Site
 from trailmap.sources.storage import replace_partitions, run_id, work_dir
 from trailmap.sources.tables import (
@@ -119,6 +119,9 @@ def navigation_graphs_by_month(
     return stored.select("lang", "month", "prev", "curr", "type", "n")
 
 
+NAVIGATION_GRAPHS_BY_MONTH_SQL = graphs_by_month_sql()
+
+
 # --- stages ----------------------------------------------------------------------------------
 
 
