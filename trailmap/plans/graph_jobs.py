@@ -287,6 +287,21 @@ def graph_month_over_month(
     return reports.compare_periods(graphs, "month", month_a, month_b)
 
 
+GRAPH_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT strftime(make_date(year, month, 1), '%Y-%m') AS month FROM webrequest ORDER BY month LIMIT 2
+),
+ab AS (SELECT min(month) AS a, max(month) AS b FROM m),
+g AS ({graphs_by_month_sql()}),
+s AS (
+  SELECT prev, curr, type,
+         sum(CASE WHEN month = (SELECT a FROM ab) THEN n ELSE 0 END)::BIGINT AS n_a,
+         sum(CASE WHEN month = (SELECT b FROM ab) THEN n ELSE 0 END)::BIGINT AS n_b
+  FROM g WHERE lang = 'en' AND month IN (SELECT month FROM m)
+  GROUP BY prev, curr, type
+)
+SELECT prev, curr, type, n_a, n_b, n_b - n_a AS change FROM s
+"""
 GRAPH_TOTALS_SQL = graph_ctes() + "SELECT count(*)::BIGINT AS n_pairs, coalesce(sum(n), 0)::BIGINT AS n_requests FROM graph"
 GRAPH_TOTALS_BY_TYPE_SQL = graph_ctes() + (
     "SELECT type, count(*)::BIGINT AS n_pairs, sum(n)::BIGINT AS n_requests FROM graph GROUP BY type"
