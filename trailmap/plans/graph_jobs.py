@@ -302,6 +302,19 @@ s AS (
 )
 SELECT prev, curr, type, n_a, n_b, n_b - n_a AS change FROM s
 """
+TOP_UNLINKED_PAIRS_SQL = graph_ctes() + (
+    "SELECT prev, curr, n FROM graph WHERE type = 'other' ORDER BY n DESC, prev, curr LIMIT 10"
+)
+TOP_SOURCES_PER_ARTICLE_SQL = graph_ctes() + """
+SELECT curr, prev, type, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY curr ORDER BY n DESC, prev, type) AS rank FROM graph
+) WHERE rank <= 5
+"""
+TOP_DESTINATIONS_PER_PAGE_SQL = graph_ctes() + """
+SELECT prev, curr, type, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY prev ORDER BY n DESC, curr, type) AS rank FROM graph
+) WHERE rank <= 5
+"""
 GRAPH_TOTALS_SQL = graph_ctes() + "SELECT count(*)::BIGINT AS n_pairs, coalesce(sum(n), 0)::BIGINT AS n_requests FROM graph"
 GRAPH_TOTALS_BY_TYPE_SQL = graph_ctes() + (
     "SELECT type, count(*)::BIGINT AS n_pairs, sum(n)::BIGINT AS n_requests FROM graph GROUP BY type"
