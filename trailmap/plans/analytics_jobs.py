@@ -74,3 +74,18 @@ def graph_tsv_export(
 
 
 GRAPH_TSV_EXPORT_SQL = graph_ctes() + "SELECT prev, curr, type, n FROM graph"
+
+# The closure below lists every reachable pair, so it only suits small test graphs.
+GRAPH_COMPONENTS_SQL = graph_ctes().replace("WITH ", "WITH RECURSIVE ", 1) + """,
+nodes_g AS (SELECT curr AS node FROM graph UNION SELECT prev FROM graph WHERE type <> 'external'),
+edges_g AS (
+  SELECT prev AS src, curr AS dst FROM graph WHERE type <> 'external'
+  UNION SELECT curr, prev FROM graph WHERE type <> 'external'
+  UNION SELECT node, node FROM nodes_g
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges_g
+  UNION SELECT r.src, e.dst FROM reach r JOIN edges_g e ON r.dst = e.src
+)
+SELECT src AS title, min(dst) AS component, count(DISTINCT dst)::BIGINT AS size FROM reach GROUP BY src
+"""
