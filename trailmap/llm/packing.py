@@ -7,8 +7,11 @@ exchange the pieces of their unfilled sequences and pack those again."""
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,28 +24,58 @@ from trailmap.sources.tables import read_table
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 END_OF_DOCUMENT = 0
+#: What may close a word; an apostrophe may belong to it.
+CLOSING = string.punctuation.replace("'", "")
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a vocabulary that never joins across white space, so the
-    ids of each distinct word are looked up once and remembered, packed as bytes."""
+    """Token ids of whole texts from a vocabulary that joins neither across white space nor across
+    the end of a run of letters.  The ids of each distinct word, and of words without their
+    closing punctuation, are looked up once and remembered, packed as bytes."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
-        if new := [w for w in dict.fromkeys(words) if w not in self.known]:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
+        if new := [w for w in dict.fromkeys(words) if w not in self.words]:
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+                self.parts.clear()
                 new = list(dict.fromkeys(words))
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            self._learn(new)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        split = []
+        for word in words:
+            stem, closing = word, ""
+            if "<|" not in word:  # else it may be a special token
+                # the vocabulary is in lower case; outside ASCII, case and accents depend on each other
+                plain = word.lower() if word.isascii() else word
+                stem = plain.rstrip(CLOSING)
+                if stem[-1:].isalpha():
+                    closing = plain[len(stem) :]
+                else:
+                    stem = plain
+            split.append((word, stem, closing))
+        parts = self.parts
+        new = list({p for _, *own in split for p in own if p not in parts})
+        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            parts[part] = array("I", coded.ids).tobytes()
+        for word, stem, closing in split:
+            self.words[word] = parts[stem] + parts[closing]
+
+
+@cache
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so they share what it remembers."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids: bool = False) -> DataFrame:
@@ -54,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
