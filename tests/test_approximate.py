@@ -11,9 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailmap.functions.urls import url_host
-from trailmap.operators.sketches import heavy_pairs
 from trailmap.plans import analytics_jobs, graph_jobs, log_jobs
-from trailmap.plans.analytics_jobs import transitions_of
 
 
 @pytest.fixture(scope="module")
@@ -32,15 +30,6 @@ def test_heavy_pairs_bounds(spark, sf001, pair_counts):
         assert abs(est - pair_counts[pair]) <= 0.0001 * total
 
 
-def test_heavy_pairs_summary_bound_with_tiny_capacity(spark, sf001, pair_counts):
-    total = sum(pair_counts.values())
-    capacity = 50
-    got = heavy_pairs(transitions_of(spark, sf001), support=0.01, capacity=capacity).collect()
-    for r in got:
-        true = pair_counts[(r.prev, r.curr)]
-        assert true - total / (capacity + 1) <= r.n_est <= true
-
-
 def test_distinct_referer_hosts(spark, sf001):
     rows = (
         log_jobs.pageview_filter(spark, sf001)

@@ -131,3 +131,19 @@ def test_save_table_replaces_a_catalog_table(spark):
     save_table(second, "saved_graph_for_test")
     assert [tuple(r) for r in spark.table("saved_graph_for_test").collect()] == [("c", "d", "link", 12)]
     spark.sql("DROP TABLE saved_graph_for_test")
+
+
+def test_slices_of_two_languages_and_emptied_slices(spark, sf0001, tmp_path):
+    out = str(tmp_path / "pairs")
+    en = _sorted(log_jobs.daily_title_pairs(spark, sf0001, "en", out_dir=out))
+    fa = _sorted(log_jobs.daily_title_pairs(spark, sf0001, "fa", out_dir=out))
+    assert fa and fa == _sorted(log_jobs.daily_title_pairs(spark, sf0001, "fa"))
+    assert en == _sorted(log_jobs.daily_title_pairs(spark, sf0001, "en", out_dir=out))
+    assert log_jobs.daily_title_pairs(spark, sf0001, start="2031-01-01", out_dir=out).count() == 0
+    graphs = str(tmp_path / "graphs")
+    assert graph_jobs.navigation_graph(spark, sf0001, min_count=0, out_dir=graphs).count() > 0
+    assert graph_jobs.navigation_graph(spark, sf0001, min_count=10**9, out_dir=graphs).count() == 0
+    assert graph_jobs.navigation_graph(spark, sf0001, min_count=10**9).count() == 0
+    months = str(tmp_path / "months")
+    assert graph_jobs.navigation_graphs_by_month(spark, sf0001, min_count=0, out_dir=months).count() > 0
+    assert graph_jobs.navigation_graphs_by_month(spark, sf0001, min_count=10**9, out_dir=months).count() == 0

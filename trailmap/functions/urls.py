@@ -42,7 +42,7 @@ def text_after(path: Column | str, marker: str) -> Column:
 
     An empty string when the marker does not occur, null when ``path`` is null.
     """
-    return F.regexp_extract(_col(path), r"\Q" + marker + r"\E(.*)", 1)
+    return F.regexp_extract(_col(path), r"(?s)\Q" + marker + r"\E(.*)", 1)
 
 
 def decode_title(title: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmap.operators.components import component_labels
 from trailmap.site import EXTERNAL
 from trailmap.sources.storage import Materializer
 
@@ -35,17 +36,19 @@ def article_nodes(graph: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
+def pagerank(graph: DataFrame, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with damping 0.85; dangling mass is spread evenly; ranks sum to 1.
 
     Each round joins the ranks with the normalised edge list and aggregates the inflow per
     node (one shuffle).  The new ranks are written as a table and read back (see
     :class:`trailmap.sources.storage.Materializer`), and the same write observes the L1 change
     (the stopping test, ``< tol``) and the rank mass on nodes without out-edges, which the
-    next round spreads over all nodes: one job per round.
+    next round spreads over all nodes: one job per round.  Each round shrinks the change by the damping
+    factor at least, so the loop ends.
     """
     spark = graph.sparkSession
     keep = Materializer(spark, "pagerank")
+    graph, _ = keep(graph)  # every plan below reads it; the log is read once
     nodes, stats = keep(article_nodes(graph), F.count(F.lit(1)).alias("n"))
     n_nodes = stats["n"]
     if n_nodes == 0:
@@ -61,7 +64,7 @@ def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 500) -> DataF
     base = (1.0 - DAMPING) / n_nodes
     ranks = flagged
     dangling = stats["dangling_nodes"] / n_nodes
-    for _ in range(max_iter):
+    while True:
         # every node's own row carries its flag and old rank into the same aggregation that
         # sums its inflow, so a round is one join and one shuffle
         contributions = ranks.join(transitions, F.col("node") == F.col("src")).select(
@@ -85,6 +88,7 @@ def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 500) -> DataF
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         )
+        keep.discard(keep.count - 1)
         ranks = ranks.drop("old")
         dangling = stats["dangling"]
         if stats["delta"] < tol:
@@ -92,38 +96,13 @@ def pagerank(graph: DataFrame, tol: float = 1e-10, max_iter: int = 500) -> DataF
     return ranks.select(F.col("node").alias("title"), "rank")
 
 
-def connected_components(graph: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Weakly connected components of the article graph by smallest-label propagation.
-
-    Every node starts labelled with its own title and repeatedly takes the smallest label
-    among itself and its neighbours (edges in both directions) until no label changes.  The
-    label is the component's smallest title (byte order of UTF-8, which is code point order).
-    Each round is written as a table and observes how many labels changed.
-    """
+def connected_components(graph: DataFrame) -> DataFrame:
+    """Weakly connected components of the article graph: ``(title, component, size)``, where the
+    component is named by its smallest title (byte order of UTF-8, which is code point order).
+    An article without edges to others is a component of its own."""
     keep = Materializer(graph.sparkSession, "components")
-    edges = article_edges(graph)
-    both, _ = keep(
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    labels, _ = keep(article_nodes(graph).select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        # a node's own row brings its current label, as offer and as the old value, into the
-        # aggregation that takes the neighbours' minimum: one join and one shuffle per round
-        offers = labels.join(both, labels["node"] == both["src"]).select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
-        )
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        updated = offers.unionByName(own).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("old").alias("old")
-        )
-        labels, stats = keep(updated, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("changed"))
-        labels = labels.drop("old")
-        if stats["changed"] == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("title"), F.col("label").alias("component"), F.col("size").cast("bigint")
-    )
+    graph, _ = keep(graph)
+    alone = article_nodes(graph).select(F.col("node").alias("src"), F.col("node").alias("dst"))
+    labels, _ = keep(component_labels(article_edges(graph).select("src", "dst").unionByName(alone), keep))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("title"), "component", F.col("size").cast("bigint"))

@@ -156,14 +156,17 @@ def merge_frequent(resolved: DataFrame, min_count: int, keys: Sequence[str] = DI
     )
 
 
-def label_link_types(frequent: DataFrame, links: DataFrame, keys: Sequence[str] = DIM_KEYS) -> DataFrame:
+def label_link_types(frequent: DataFrame, links: DataFrame | None, keys: Sequence[str] = DIM_KEYS) -> DataFrame:
     """Adds ``type``: 'external' for a source ``prev``, else 'link' when the resolved link
-    ``prev -> curr`` exists, else 'other'.
+    ``prev -> curr`` exists, else 'other'.  Without ``links`` no pair is a 'link'.
 
     ``links`` holds distinct ``(lang, from_id, to_id)``.  The frequent pairs come out of
     their merge hash-partitioned by ``(keys, prev, curr)``, so joining on the pair shuffles
     only the link side; source rows are spread by ``curr`` and match no link.
     """
+    if links is None:
+        kind = F.when(F.col("prev") < 0, F.lit(EXTERNAL)).otherwise(F.lit(OTHER))
+        return frequent.select(*keys, "prev", "curr", kind.alias("type"), "n")
     edges = links.select(
         *DIM_KEYS,
         F.col("from_id").alias("prev"),

@@ -2,21 +2,16 @@
 
 * Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``), which merge across
   partitions and are exact in practice for small sets.
-* Heavy pairs use mergeable Misra-Gries summaries: each task keeps at most ``capacity``
-  counters whatever its input size; summaries add up across tasks, and every estimate is low
-  by at most ``T / (capacity + 1)`` for ``T`` transitions in total.
+* Heavy pairs are counted exactly.
 * Quantiles use ``percentile_approx`` with a rank error of ``1 / accuracy``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HEAVY_CAPACITY = 20_000
+from trailmap.operators.pageviews import count_pairs
 
 
 def distinct_estimate(df: DataFrame, group: str, value, lg_k: int = 12) -> DataFrame:
@@ -31,51 +26,14 @@ def pair_fingerprint(prev: str = "prev", curr: str = "curr"):
     return F.xxhash64(F.col(prev), F.coalesce(F.col(curr), F.lit("")), F.col(curr).isNull())
 
 
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[tuple, int] = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = batch.groupby(["prev", "curr"], dropna=False, sort=False).size()
-            for key, c in counts.items():
-                key = tuple(None if (isinstance(v, float) and pd.isna(v)) else v for v in key)
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        rows = [(p, c, n, False) for (p, c), n in counters.items()]
-        rows.append((None, None, total, True))
-        yield pd.DataFrame(rows, columns=["prev", "curr", "n", "is_total"])
-
-    return summarise
-
+def heavy_pairs(transitions: DataFrame, support: float = 0.001) -> DataFrame:
+    """Pairs whose share of all transitions is at least ``support``, with their counts.
 
-def heavy_pairs(
-    transitions: DataFrame,
-    support: float = 0.001,
-    capacity: int = HEAVY_CAPACITY,
-) -> DataFrame:
-    """Pairs whose share of all transitions is at least ``support``, with estimated counts.
-
-    One pass: each task reduces its rows to a Misra-Gries summary of at most ``capacity``
-    counters plus its row count; the summaries are summed per pair (a small shuffle) and the
-    grand total ``T`` comes from the same summaries.  Estimates are low by at most
-    ``T / (capacity + 1)``, so listing pairs with ``estimate >= support*T - T/(capacity+1)``
-    keeps every pair at or above ``support`` and none far below it.
-    """
-    summaries = transitions.select("prev", "curr").mapInPandas(
-        _misra_gries(capacity), "prev string, curr string, n long, is_total boolean"
-    )
-    merged = summaries.groupBy("prev", "curr", "is_total").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("is_total")).agg(F.sum("n").alias("t"))
-    slack = 1.0 / (capacity + 1)
-    threshold = total.select((F.col("t") * F.lit(support - slack)).alias("threshold"))
-    return (
-        merged.where(~F.col("is_total"))
-        .where(F.col("n") >= threshold.scalar())
-        .select("prev", "curr", F.col("n").cast("bigint").alias("n_est"))
-    )
+    Counts per pair are summed within each task before the shuffle, which makes exact counts as cheap as a
+    summary; the total comes from the same counts."""
+    counts = count_pairs(transitions.select("prev", "curr"))
+    total = counts.agg(F.sum("n") * support)
+    return counts.where(F.col("n") >= total.scalar()).select("prev", "curr", F.col("n").cast("bigint").alias("n_est"))
 
 
 def count_quantiles(graph: DataFrame, accuracy: int = 10_000) -> DataFrame:

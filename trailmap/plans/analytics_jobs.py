@@ -12,7 +12,6 @@ from trailmap.functions.urls import url_host
 from trailmap.operators import network, sketches
 from trailmap.operators.pageviews import extract_transitions, filter_pageviews
 from trailmap.plans.graph_jobs import built_graph
-from trailmap.plans.sql_common import graph_ctes
 from trailmap.site import DEFAULT_MIN_COUNT, Site
 from trailmap.sources.storage import run_id, work_dir
 from trailmap.sources.tables import partition_date, read_requests
@@ -21,12 +20,14 @@ from trailmap.sources.tsv import export_tsv, read_tsv
 
 def graph_pagerank(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Weighted PageRank of the articles over the graph's non-external transitions."""
-    return network.pagerank(built_graph(spark, base_dir, lang, start, stop, min_count))
+    return network.pagerank(built_graph(spark, base_dir, lang, start, stop, min_count, label_links=False))
 
 
 def graph_components(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Weakly connected components of the article graph, labelled by their smallest title."""
-    return network.connected_components(built_graph(spark, base_dir, lang, start, stop, min_count))
+    return network.connected_components(
+        built_graph(spark, base_dir, lang, start, stop, min_count, label_links=False)
+    )
 
 
 def transitions_of(spark, base_dir, lang="en", start=None, stop=None, keep=()) -> DataFrame:
@@ -55,7 +56,7 @@ def approx_distinct_pairs_per_day(spark, base_dir, lang="en", start=None, stop=N
 
 
 def approx_heavy_pairs(spark, base_dir, lang="en", start=None, stop=None) -> DataFrame:
-    """Transitions holding at least 0.1% of all, found in one bounded-memory pass."""
+    """Transitions holding at least 0.1% of all, with their exact counts."""
     return sketches.heavy_pairs(transitions_of(spark, base_dir, lang, start, stop))
 
 
@@ -72,20 +73,3 @@ def graph_tsv_export(
     export_tsv(built_graph(spark, base_dir, lang, start, stop, min_count), path)
     return read_tsv(spark, path)
 
-
-GRAPH_TSV_EXPORT_SQL = graph_ctes() + "SELECT prev, curr, type, n FROM graph"
-
-# The closure below lists every reachable pair, so it only suits small test graphs.
-GRAPH_COMPONENTS_SQL = graph_ctes().replace("WITH ", "WITH RECURSIVE ", 1) + """,
-nodes_g AS (SELECT curr AS node FROM graph UNION SELECT prev FROM graph WHERE type <> 'external'),
-edges_g AS (
-  SELECT prev AS src, curr AS dst FROM graph WHERE type <> 'external'
-  UNION SELECT curr, prev FROM graph WHERE type <> 'external'
-  UNION SELECT node, node FROM nodes_g
-),
-reach(src, dst) AS (
-  SELECT src, dst FROM edges_g
-  UNION SELECT r.src, e.dst FROM reach r JOIN edges_g e ON r.dst = e.src
-)
-SELECT src AS title, min(dst) AS component, count(DISTINCT dst)::BIGINT AS size FROM reach GROUP BY src
-"""

@@ -4,8 +4,7 @@ Each job reads the tables it needs from ``base_dir`` and returns a lazy DataFram
 that must store a result write it first and return what was stored.  Defaults: language
 ``en``, all partition dates, ``min_count`` 10.
 
-The ``*_SQL`` constants state, in DuckDB SQL over the same tables, what each job returns for
-its default parameters; the tests compare both.
+``TITLE_PAIR_COUNTS_SQL`` states, in DuckDB SQL over the same tables, what the pair counts are.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 
 from trailmap.operators import audits, reports
 from trailmap.operators.dimensions import prepare_pagelinks, prepare_redirects, resolved_links
-from trailmap.plans.navigation import STAGE_NAMES, GraphInputs, build_graph, build_graphs, graph_stages
-from trailmap.plans.sql_common import graph_ctes, graphs_by_month_sql
+from trailmap.plans.navigation import STAGE_NAMES, GraphInputs, build_graph, build_graphs, graph_stages, site_pairs
+from trailmap.plans.sql_common import transitions_ctes
 from trailmap.site import DEFAULT_MIN_COUNT, OTHER, Site
-from trailmap.sources.storage import replace_partitions, run_id, work_dir
+from trailmap.sources.storage import Materializer, replace_slices, run_id, work_dir
 from trailmap.sources.tables import (
     PAGE_TABLE,
     PAGELINKS_TABLE,
@@ -42,9 +41,11 @@ def load_inputs(spark: SparkSession, base_dir: str) -> GraphInputs:
     )
 
 
-def built_graph(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
+def built_graph(
+    spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT, label_links=True
+) -> DataFrame:
     """The navigation graph of one language, built lazily from the tables in ``base_dir``."""
-    return build_graph(load_inputs(spark, base_dir), Site(lang), start, stop, min_count)
+    return build_graph(load_inputs(spark, base_dir), Site(lang), start, stop, min_count, label_links)
 
 
 def _stages(spark, base_dir, lang, start, stop, min_count) -> dict[str, DataFrame]:
@@ -65,22 +66,17 @@ def navigation_graph(
 ) -> DataFrame:
     """Builds and stores one language's navigation graph; returns the stored graph.
 
-    The graph is written into a table partitioned by ``lang`` and ``period`` (the date range)
-    with dynamic partition overwrite: the graph for this language and range is replaced as
-    a whole at job commit, other graphs stay, and a rerun after a stop stores the same rows.
+    The table is partitioned by ``lang`` and ``period`` (the date range).  The graph for this
+    language and range is replaced as a whole at job commit, also by an empty one, whatever its
+    ``min_count``; other graphs stay, and a rerun after a stop stores the same rows.
     Without ``out_dir`` the graph goes to a fresh folder below ``spark.checkpoint.dir``.
     """
     path = out_dir or work_dir(spark, "navigation_graph", run_id())
-    period = f"{as_date(start) or 'all'}_{as_date(stop) or 'all'}_min{int(min_count)}"
+    period = f"{as_date(start) or 'all'}_{as_date(stop) or 'all'}"
     graph = built_graph(spark, base_dir, lang, start, stop, min_count)
-    replace_partitions(
-        graph.withColumn("lang", F.lit(lang)).withColumn("period", F.lit(period)), path, ["lang", "period"]
-    )
-    stored = spark.read.parquet(path)
-    return stored.where((F.col("lang") == lang) & (F.col("period") == period)).select("prev", "curr", "type", "n")
-
-
-NAVIGATION_GRAPH_SQL = graph_ctes() + "SELECT prev, curr, type, n FROM graph"
+    keyed = graph.withColumn("lang", F.lit(lang)).withColumn("period", F.lit(period))
+    scope = (F.col("lang") == lang) & (F.col("period") == period)
+    return replace_slices(keyed, path, ["lang", "period"], scope).select("prev", "curr", "type", "n")
 
 
 def navigation_graphs_by_month(
@@ -92,8 +88,8 @@ def navigation_graphs_by_month(
 ) -> DataFrame:
     """One graph per encyclopedia language and calendar month, from one scan of the log.
 
-    Slices are written partitioned by ``lang`` and ``month`` with dynamic partition overwrite,
-    so a run replaces exactly the slices it builds; ``slices`` restricts a run to some
+    Slices are written partitioned by ``lang`` and ``month``.  A run replaces all of them, also
+    those that are now empty; ``slices`` restricts a run to some
     ``(lang, 'YYYY-MM')`` slices, e.g. to redo only those.  Returns the stored slices.
     Without ``out_dir`` the slices go to a fresh folder below ``spark.checkpoint.dir``.
     """
@@ -109,17 +105,10 @@ def navigation_graphs_by_month(
         inputs = GraphInputs(inputs.requests.where(wanted), inputs.page, inputs.redirect, inputs.pagelinks)
     graphs = build_graphs(inputs, sites, min_count=min_count)
     path = out_dir or work_dir(spark, "navigation_graphs_by_month", run_id())
-    replace_partitions(graphs, path, ["lang", "month"])
-    stored = spark.read.parquet(path)
-    if slices:
-        keep = F.lit(False)
-        for lang, month in slices:
-            keep = keep | ((F.col("lang") == lang) & (F.col("month") == month))
-        stored = stored.where(keep)
-    return stored.select("lang", "month", "prev", "curr", "type", "n")
-
-
-NAVIGATION_GRAPHS_BY_MONTH_SQL = graphs_by_month_sql()
+    scope = F.lit(not slices)
+    for lang, month in slices or ():
+        scope = scope | ((F.col("lang") == lang) & (F.col("month") == month))
+    return replace_slices(graphs, path, ["lang", "month"], scope).select("lang", "month", "prev", "curr", "type", "n")
 
 
 # --- stages ----------------------------------------------------------------------------------
@@ -127,7 +116,7 @@ NAVIGATION_GRAPHS_BY_MONTH_SQL = graphs_by_month_sql()
 
 def title_pair_counts(spark, base_dir, lang="en", start=None, stop=None) -> DataFrame:
     """Requests per (prev, curr) title pair, before any matching to pages."""
-    return _stages(spark, base_dir, lang, start, stop, DEFAULT_MIN_COUNT)["pairs"]
+    return site_pairs(read_table(spark, base_dir, REQUEST_TABLE), Site(lang), start, stop).drop("lang")
 
 
 def id_pairs(spark, base_dir, lang="en", start=None, stop=None) -> DataFrame:
@@ -151,33 +140,27 @@ def labelled_pairs(spark, base_dir, lang="en", start=None, stop=None, min_count=
 
 
 def stage_request_totals(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
-    """Rows and requests at each stage of the build, showing where traffic is lost."""
-    stages = _stages(spark, base_dir, lang, start, stop, min_count)
+    """Rows and requests at each stage of the build, showing where traffic is lost.
+
+    The pairs are counted once and stored; all stages are taken from them."""
+    keep = Materializer(spark, "stage-totals")
+    inputs = load_inputs(spark, base_dir)
+    stages = graph_stages(inputs, Site(lang), start, stop, min_count, store=lambda pairs: keep(pairs)[0])
     out = None
     for no, name in enumerate(STAGE_NAMES, 1):
-        df = stages[name]
-        req = F.count(F.lit(1)) if name == "transitions" else F.coalesce(F.sum("n"), F.lit(0))
-        part = df.agg(F.count(F.lit(1)).alias("rows"), req.cast("bigint").alias("requests")).select(
+        requests = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+        rows = requests if name == "transitions" else F.count(F.lit(1))
+        df = stages["pairs" if name == "transitions" else name]
+        part = df.agg(rows.alias("rows"), requests.alias("requests")).select(
             F.lit(no).cast("int").alias("stage_no"), F.lit(name).alias("stage"), "rows", "requests"
         )
         out = part if out is None else out.unionByName(part)
     return out
 
 
-TITLE_PAIR_COUNTS_SQL = graph_ctes() + "SELECT prev, curr, n FROM pairs"
-ID_PAIRS_SQL = graph_ctes() + "SELECT prev, curr, n FROM id_pairs"
-REDIRECT_RESOLVED_PAIRS_SQL = graph_ctes() + "SELECT prev, curr, n FROM resolved"
-FREQUENT_PAIRS_SQL = graph_ctes() + "SELECT prev, curr, n FROM frequent"
-LABELLED_PAIRS_SQL = graph_ctes() + "SELECT prev, curr, type, n FROM labelled"
-STAGE_REQUEST_TOTALS_SQL = graph_ctes() + """
-SELECT 1 AS stage_no, 'transitions' AS stage, count(*)::BIGINT AS rows, count(*)::BIGINT AS requests FROM tr
-UNION ALL SELECT 2, 'pairs', count(*), coalesce(sum(n), 0)::BIGINT FROM pairs
-UNION ALL SELECT 3, 'id_pairs', count(*), coalesce(sum(n), 0)::BIGINT FROM id_pairs
-UNION ALL SELECT 4, 'resolved', count(*), coalesce(sum(n), 0)::BIGINT FROM resolved
-UNION ALL SELECT 5, 'frequent', count(*), coalesce(sum(n), 0)::BIGINT FROM frequent
-UNION ALL SELECT 6, 'labelled', count(*), coalesce(sum(n), 0)::BIGINT FROM labelled
-UNION ALL SELECT 7, 'graph', count(*), coalesce(sum(n), 0)::BIGINT FROM graph
-"""
+TITLE_PAIR_COUNTS_SQL = (
+    "WITH " + transitions_ctes() + " SELECT prev, curr, count(*)::BIGINT AS n FROM tr GROUP BY prev, curr"
+)
 
 
 # --- reports on the graph --------------------------------------------------------------------
@@ -185,7 +168,7 @@ UNION ALL SELECT 7, 'graph', count(*), coalesce(sum(n), 0)::BIGINT FROM graph
 
 def graph_totals(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Total pairs and requests of the graph."""
-    return reports.graph_totals(built_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.graph_totals(built_graph(spark, base_dir, lang, start, stop, min_count, label_links=False))
 
 
 def graph_totals_by_type(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
@@ -200,7 +183,7 @@ def labelled_totals_by_type(spark, base_dir, lang="en", start=None, stop=None, m
 
 def external_totals_by_source(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Requests per source page among the graph's external rows."""
-    return reports.totals_by_source(built_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.totals_by_source(built_graph(spark, base_dir, lang, start, stop, min_count, label_links=False))
 
 
 def top_unlinked_pairs(
@@ -239,19 +222,19 @@ def top_destinations_per_page(spark, base_dir, lang="en", start=None, stop=None,
 def article_traffic_mix(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Per article: total traffic and the share from search, outside, empty, internal, other
     sources and from articles."""
-    return reports.traffic_mix(built_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.traffic_mix(built_graph(spark, base_dir, lang, start, stop, min_count, label_links=False))
 
 
 def article_in_out(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Incoming and outgoing pairs and requests of every title in the graph."""
-    return reports.in_out(built_graph(spark, base_dir, lang, start, stop, min_count))
+    return reports.in_out(built_graph(spark, base_dir, lang, start, stop, min_count, label_links=False))
 
 
 def threshold_sensitivity(
     spark, base_dir, lang="en", start=None, stop=None, thresholds: Sequence[int] = (0, 5, 10, 20, 50, 100)
 ) -> DataFrame:
     """Graph pairs and requests for each count threshold, from a single build."""
-    return reports.threshold_totals(built_graph(spark, base_dir, lang, start, stop, 0), thresholds)
+    return reports.threshold_totals(built_graph(spark, base_dir, lang, start, stop, 0, label_links=False), thresholds)
 
 
 def link_usage_per_page(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
@@ -287,87 +270,6 @@ def graph_month_over_month(
     return reports.compare_periods(graphs, "month", month_a, month_b)
 
 
-GRAPH_MONTH_OVER_MONTH_SQL = f"""
-WITH m AS (
-  SELECT DISTINCT strftime(make_date(year, month, 1), '%Y-%m') AS month FROM webrequest ORDER BY month LIMIT 2
-),
-ab AS (SELECT min(month) AS a, max(month) AS b FROM m),
-g AS ({graphs_by_month_sql()}),
-s AS (
-  SELECT prev, curr, type,
-         sum(CASE WHEN month = (SELECT a FROM ab) THEN n ELSE 0 END)::BIGINT AS n_a,
-         sum(CASE WHEN month = (SELECT b FROM ab) THEN n ELSE 0 END)::BIGINT AS n_b
-  FROM g WHERE lang = 'en' AND month IN (SELECT month FROM m)
-  GROUP BY prev, curr, type
-)
-SELECT prev, curr, type, n_a, n_b, n_b - n_a AS change FROM s
-"""
-TOP_UNLINKED_PAIRS_SQL = graph_ctes() + (
-    "SELECT prev, curr, n FROM graph WHERE type = 'other' ORDER BY n DESC, prev, curr LIMIT 10"
-)
-TOP_SOURCES_PER_ARTICLE_SQL = graph_ctes() + """
-SELECT curr, prev, type, n FROM (
-  SELECT *, row_number() OVER (PARTITION BY curr ORDER BY n DESC, prev, type) AS rank FROM graph
-) WHERE rank <= 5
-"""
-TOP_DESTINATIONS_PER_PAGE_SQL = graph_ctes() + """
-SELECT prev, curr, type, n FROM (
-  SELECT *, row_number() OVER (PARTITION BY prev ORDER BY n DESC, curr, type) AS rank FROM graph
-) WHERE rank <= 5
-"""
-GRAPH_TOTALS_SQL = graph_ctes() + "SELECT count(*)::BIGINT AS n_pairs, coalesce(sum(n), 0)::BIGINT AS n_requests FROM graph"
-GRAPH_TOTALS_BY_TYPE_SQL = graph_ctes() + (
-    "SELECT type, count(*)::BIGINT AS n_pairs, sum(n)::BIGINT AS n_requests FROM graph GROUP BY type"
-)
-LABELLED_TOTALS_BY_TYPE_SQL = graph_ctes() + (
-    "SELECT type, count(*)::BIGINT AS n_pairs, sum(n)::BIGINT AS n_requests FROM labelled GROUP BY type"
-)
-EXTERNAL_TOTALS_BY_SOURCE_SQL = graph_ctes() + (
-    "SELECT prev, count(*)::BIGINT AS n_pairs, sum(n)::BIGINT AS n_requests FROM graph"
-    " WHERE type = 'external' GROUP BY prev"
-)
-NAMESPACE_LEAKS_SQL = graph_ctes() + "SELECT prev, curr, type, n FROM graph WHERE contains(curr, 'Talk:')"
-GRAPH_PAIR_LOOKUP_SQL = graph_ctes() + "SELECT prev, curr, type, n FROM graph"
-ARTICLE_TRAFFIC_MIX_SQL = graph_ctes() + """
-SELECT curr, sum(n)::BIGINT AS total,
-  sum(CASE WHEN type = 'external' AND prev = 'other-search' THEN n ELSE 0 END) / sum(n) AS search,
-  sum(CASE WHEN type = 'external' AND prev = 'other-external' THEN n ELSE 0 END) / sum(n) AS external,
-  sum(CASE WHEN type = 'external' AND prev = 'other-internal' THEN n ELSE 0 END) / sum(n) AS internal,
-  sum(CASE WHEN type = 'external' AND prev = 'other-empty' THEN n ELSE 0 END) / sum(n) AS empty,
-  sum(CASE WHEN type = 'external' AND prev = 'other-other' THEN n ELSE 0 END) / sum(n) AS other_source,
-  sum(CASE WHEN type IN ('link', 'other') THEN n ELSE 0 END) / sum(n) AS articles
-FROM graph GROUP BY curr
-"""
-ARTICLE_IN_OUT_SQL = graph_ctes() + """
-, io AS (
-  SELECT curr AS title, 1 AS ip, n AS ir, 0 AS op, 0 AS orq FROM graph
-  UNION ALL SELECT prev, 0, 0, 1, n FROM graph WHERE type <> 'external'
-)
-SELECT title, sum(ip)::BIGINT AS in_pairs, sum(ir)::BIGINT AS in_requests,
-       sum(op)::BIGINT AS out_pairs, sum(orq)::BIGINT AS out_requests
-FROM io GROUP BY title
-"""
-THRESHOLD_SENSITIVITY_SQL = graph_ctes(min_count=0) + """
-SELECT t.min_count, count(g.n)::BIGINT AS pairs, coalesce(sum(g.n), 0)::BIGINT AS requests
-FROM (VALUES (0), (5), (10), (20), (50), (100)) AS t(min_count)
-LEFT JOIN graph g ON g.n > t.min_count
-GROUP BY t.min_count
-"""
-LINK_USAGE_PER_PAGE_SQL = graph_ctes() + """
-, arts AS (SELECT page_id, page_title FROM pg WHERE page_namespace = 0 AND NOT page_is_redirect),
-cand AS (
-  SELECT DISTINCT l.from_id, l.to_id, a.page_title
-  FROM links l JOIN arts a ON a.page_id = l.from_id
-  WHERE l.from_id <> l.to_id AND l.to_id IN (SELECT page_id FROM arts)
-),
-used AS (SELECT DISTINCT prev, curr FROM labelled WHERE type = 'link')
-SELECT c.from_id AS page_id, c.page_title, count(*)::BIGINT AS links,
-       count(u.prev)::BIGINT AS clicked, count(u.prev) / count(*) AS share
-FROM cand c LEFT JOIN used u ON u.prev = c.from_id AND u.curr = c.to_id
-GROUP BY c.from_id, c.page_title
-"""
-
-
 # --- audits of the stages --------------------------------------------------------------------
 
 
@@ -410,32 +312,4 @@ def redirect_only_links(spark, base_dir, lang="en", start=None, stop=None, min_c
 def redirect_title_leaks(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT) -> DataFrame:
     """Graph rows whose prev or curr title is a redirect title; both counts expected 0."""
     page = read_table(spark, base_dir, PAGE_TABLE).where(F.col("lang") == lang)
-    return audits.redirect_title_leaks(built_graph(spark, base_dir, lang, start, stop, min_count), page)
-
-
-UNRESOLVED_REDIRECT_PAIRS_SQL = graph_ctes() + (
-    "SELECT prev, curr, n FROM resolved WHERE curr IN (SELECT rd_from_page_id FROM prd)"
-)
-REDIRECT_GAIN_SQL = graph_ctes(min_count=0) + """
-SELECT f.prev, f.curr, coalesce(b.before, 0)::BIGINT AS before, f.n AS after,
-       (f.n - coalesce(b.before, 0))::BIGINT AS gain
-FROM frequent f
-LEFT JOIN (SELECT prev, curr, sum(n) AS before FROM id_pairs GROUP BY prev, curr) b
-  ON b.prev = f.prev AND b.curr = f.curr
-"""
-PAIRS_VIA_REDIRECT_LINKS_SQL = graph_ctes() + """
-SELECT i.prev, i.curr, i.n FROM id_pairs i
-WHERE EXISTS (SELECT 1 FROM ppl WHERE ppl.pl_from_page_id = i.prev AND ppl.pl_to_page_id = i.curr
-              AND NOT ppl.pl_from_page_is_redirect AND ppl.pl_to_page_is_redirect)
-"""
-REDIRECT_ONLY_LINKS_SQL = graph_ctes() + """
-SELECT l.prev, l.curr, l.n FROM labelled l
-WHERE l.type = 'link'
-  AND NOT EXISTS (SELECT 1 FROM ppl WHERE ppl.pl_from_page_id = l.prev AND ppl.pl_to_page_id = l.curr)
-"""
-REDIRECT_TITLE_LEAKS_SQL = graph_ctes() + """
-, rt AS (SELECT page_title FROM pg WHERE page_namespace = 0 AND page_is_redirect)
-SELECT 'prev' AS "end", count(*)::BIGINT AS leaks FROM graph WHERE prev IN (SELECT page_title FROM rt)
-UNION ALL
-SELECT 'curr', count(*)::BIGINT FROM graph WHERE curr IN (SELECT page_title FROM rt)
-"""
+    return audits.redirect_title_leaks(built_graph(spark, base_dir, lang, start, stop, min_count, label_links=False), page)

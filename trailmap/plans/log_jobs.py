@@ -21,7 +21,7 @@ from trailmap.plans.sql_common import (
     transitions_ctes,
 )
 from trailmap.site import ARTICLE_NAMESPACE, Site
-from trailmap.sources.storage import replace_partitions, run_id, work_dir
+from trailmap.sources.storage import replace_partitions, replace_slices, run_id, work_dir
 from trailmap.sources.tables import (
     PAGE_TABLE,
     REDIRECT_TABLE,
@@ -270,11 +270,11 @@ SELECT prev, decoded, requests FROM d WHERE decoded IN (SELECT page_title FROM t
 def daily_title_pairs(
     spark, base_dir, lang="en", start=None, stop=None, out_dir: str | None = None, buckets_per_day: int = 8
 ) -> DataFrame:
-    """Title pair counts per partition day, stored one partition per day.
+    """Title pair counts per partition day, stored one partition per language and day.
 
-    Days are written with dynamic partition overwrite: a run replaces exactly the days of
-    its range, so rerunning a day replaces only that day and a restart after a stop
-    rewrites the range without skipping or repeating a day.  Summing ``n`` over any days
+    A run replaces exactly its language's days of its range, also those that are now empty, so rerunning
+    a day replaces only that day and a restart after a stop rewrites the range without
+    skipping or repeating a day.  Summing ``n`` over any days
     gives that period's title pair counts.  Returns the stored days of the range.
 
     The counts are aggregated with map-side combining first; only the (much smaller) result
@@ -288,13 +288,12 @@ def daily_title_pairs(
     bucket = F.pmod(F.xxhash64("prev", "curr"), F.lit(buckets_per_day))
     counts = count_pairs(tr, ("day",)).repartition("day", bucket)
     path = out_dir or work_dir(spark, "daily_title_pairs", f"lang={lang}", run_id())
-    replace_partitions(counts, path, ["day"])
-    stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
+    scope = F.col("lang") == lang
     if start is not None:
-        stored = stored.where(F.col("day") >= F.lit(str(start)).cast("date"))
+        scope = scope & (F.col("day") >= F.lit(str(start)).cast("date"))
     if stop is not None:
-        stored = stored.where(F.col("day") <= F.lit(str(stop)).cast("date"))
-    return stored.select("day", "prev", "curr", "n")
+        scope = scope & (F.col("day") <= F.lit(str(stop)).cast("date"))
+    return replace_slices(counts.withColumn("lang", F.lit(lang)), path, ["lang", "day"], scope).select("day", "prev", "curr", "n")
 
 
 DAILY_TITLE_PAIRS_SQL = WITH_TR + (

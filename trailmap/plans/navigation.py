@@ -18,6 +18,7 @@ slice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -84,18 +85,21 @@ def build_graph(
     start: DateLike = None,
     stop: DateLike = None,
     min_count: int = DEFAULT_MIN_COUNT,
+    label_links: bool = True,
 ) -> DataFrame:
     """The navigation graph of ``site`` over ``[start, stop]``: ``(prev, curr, type, n)``.
 
     Every ``n > min_count``; ``type`` is 'external' exactly when ``prev`` is a source page,
-    else 'link' or 'other'.  Titles are exact and never decoded.
+    else 'link' or 'other'.  Reports that need no such difference leave out ``label_links``: then both
+    are 'other', and the link table, the largest dimension, is not read.  Titles are exact and never decoded.
     """
     dims = inputs.for_lang(site.lang)
     pairs = site_pairs(inputs.requests, site, start, stop)
     nodes = graph_nodes(dims.page)
     resolved = titles_to_resolved_ids(pairs, nodes, title_targets(dims.page, dims.redirect), KEYS)
     frequent = merge_frequent(resolved, min_count, KEYS)
-    labelled = label_link_types(frequent, link_edges(dims.pagelinks, dims.page, dims.redirect), KEYS)
+    links = link_edges(dims.pagelinks, dims.page, dims.redirect) if label_links else None
+    labelled = label_link_types(frequent, links, KEYS)
     return ids_to_titles(labelled, dims.page, KEYS).select("prev", "curr", "type", "n")
 
 
@@ -108,17 +112,18 @@ def graph_stages(
     start: DateLike = None,
     stop: DateLike = None,
     min_count: int = DEFAULT_MIN_COUNT,
+    store: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> dict[str, DataFrame]:
     """Every stage of the build, by name, for audits and stage-by-stage checks.
 
     ``transitions``: ``(hostname, sequence, prev, curr)``; ``pairs``: title pairs with ``n``;
     ``id_pairs``, ``resolved``, ``frequent``: id pairs with ``n``; ``labelled``: plus ``type``;
-    ``graph``: titles.  All but ``transitions`` and ``graph`` carry no ``lang`` column.
+    ``graph``: titles.  ``store`` may write the pairs, so that later stages do not count them anew.  All but ``transitions`` and ``graph`` carry no ``lang`` column.
     """
     dims = inputs.for_lang(site.lang)
     views = filter_pageviews(scan_requests(inputs.requests, start, stop), site)
     transitions = extract_transitions(views, site.hosts, site.article_path)
-    pairs = _with_lang(count_pairs(transitions.drop("hostname", "sequence")), site.lang)
+    pairs = store(_with_lang(count_pairs(transitions.drop("hostname", "sequence")), site.lang))
     nodes = graph_nodes(dims.page)
     id_pairs = titles_to_ids(pairs, nodes, KEYS)
     resolved = resolve_redirects(id_pairs, redirect_targets(dims.redirect, dims.page), KEYS)

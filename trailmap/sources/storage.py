@@ -16,8 +16,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_LOG = "_commits"
@@ -49,6 +52,33 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     )
 
 
+def replace_slices(df: DataFrame, path: str, slice_cols: Sequence[str], scope: Column) -> DataFrame:
+    """Replaces the stored slices within ``scope`` (a condition on ``slice_cols``) by ``df``; returns
+    what is stored there now.
+
+    Dynamic partition overwrite leaves slices alone that ``df`` no longer has.  They are known by their
+    unchanged files, and a single row without values then takes their place.  An empty ``df``
+    leaves an empty table."""
+    spark = df.sparkSession
+
+    def files() -> dict[str, tuple]:
+        stored = spark.read.schema(df.schema).parquet(path).where(scope)
+        return {r[0]: tuple(r)[1:] for r in stored.select("_metadata.file_path", *slice_cols).distinct().collect()}
+
+    try:
+        before = files()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        before = {}
+    replace_partitions(df, path, slice_cols)
+    if before and (stale := {own for file, own in files().items() if file in before}):
+        emptied = spark.createDataFrame(sorted(stale), df.select(*slice_cols).schema)
+        replace_partitions(df.limit(0).unionByName(emptied, allowMissingColumns=True), path, slice_cols)
+    valued = reduce(or_, [F.col(c).isNotNull() for c in df.columns if c not in slice_cols])
+    return spark.read.schema(df.schema).parquet(path).where(scope & valued)
+
+
 def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_cols: Sequence[str] = ()) -> None:
     """Replaces the catalog table ``name`` with ``df`` (e.g. a stage kept for inspection)."""
     writer = df.write.mode("overwrite").format(fmt)
@@ -110,3 +140,8 @@ class Materializer:
         else:
             df.write.parquet(path)
         return self.spark.read.parquet(path), values
+
+    def discard(self, number: int) -> None:
+        """Deletes the ``number``-th table that this run wrote, once nothing reads it any more."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{number:05d}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
