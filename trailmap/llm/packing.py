@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers before it starts afresh; they take about 200 MB.
+REMEMBERED = 500_000
 END_OF_DOCUMENT = 0
 #: What may close a word; an apostrophe may belong to it.
 CLOSING = string.punctuation.replace("'", "")
