@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trailmap.plans import graph_jobs, log_jobs, stream_jobs
@@ -147,3 +148,80 @@ def test_slices_of_two_languages_and_emptied_slices(spark, sf0001, tmp_path):
     months = str(tmp_path / "months")
     assert graph_jobs.navigation_graphs_by_month(spark, sf0001, min_count=0, out_dir=months).count() > 0
     assert graph_jobs.navigation_graphs_by_month(spark, sf0001, min_count=10**9, out_dir=months).count() == 0
+
+
+def test_stopped_by_month_run_redoes_only_unfinished_slices(spark, sf0001, tmp_path, monkeypatch):
+    out = str(tmp_path / "months")
+    write, built = graph_jobs.replace_slices, []
+
+    def stops_at_third(df, *args):
+        if len(built) == 2:
+            raise RuntimeError("stopped")
+        built.append(1)
+        return write(df, *args)
+
+    monkeypatch.setattr(graph_jobs, "replace_slices", stops_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        graph_jobs.navigation_graphs_by_month(spark, sf0001, min_count=0, out_dir=out, run="april")
+    monkeypatch.setattr(graph_jobs, "replace_slices", lambda *args: built.append(1) or write(*args))
+    monkeypatch.setattr(graph_jobs, "monthly_pairs", None)  # the log is not counted again
+    resumed = _sorted(graph_jobs.navigation_graphs_by_month(spark, sf0001, min_count=0, out_dir=out, run="april"))
+    monkeypatch.undo()
+    assert len(built) == 4
+    assert resumed == _sorted(graph_jobs.navigation_graphs_by_month(spark, sf0001, min_count=0))
+
+
+@pytest.fixture
+def growing_log(spark, sf0001, tmp_path):
+    """A folder of tables whose request log is itself a folder; each call adds the next quarter of the
+    log to it, in order of arrival."""
+    base = tmp_path / "tables"
+    log = spark.read.parquet(f"{sf0001}/webrequest.parquet")
+    days = F.ntile(4).over(Window.orderBy("year", "month", "day", "hour"))
+    parts = log.withColumn("part", days).cache()
+    added = iter(range(1, 5))
+
+    def add() -> str:
+        part = parts.where(F.col("part") == next(added)).drop("part")
+        part.coalesce(1).write.mode("append").parquet(str(base / "webrequest.parquet"))
+        return str(base)
+
+    yield add
+    parts.unpersist()
+
+
+def test_streams_go_on_with_files_added_between_runs(spark, sf0001, growing_log, tmp_path):
+    pairs, hours, requests = (str(tmp_path / name) for name in ("pairs", "hours", "requests"))
+    for _ in range(4):
+        base = growing_log()
+        got = _sorted(stream_jobs.streaming_pair_counts(spark, base, out_dir=pairs))
+        assert got == _sorted(graph_jobs.title_pair_counts(spark, base))
+        by_hour = stream_jobs.streaming_hourly_pageviews(spark, base, out_dir=hours)
+        unique = stream_jobs.streaming_request_dedup(spark, base, out_dir=requests)
+    once = _sorted(stream_jobs.streaming_hourly_pageviews(spark, sf0001))
+    assert _sorted(by_hour) == once and len({row[0] for row in once}) == len(once)
+    closed = spark.read.parquet(f"{hours}/table")
+    assert 0 < closed.count() == closed.select("hour_start").distinct().count() < len(once)
+    assert unique.count() == unique.select("hostname", "sequence").distinct().count()
+
+
+def test_merge_reads_only_touched_hours_and_splits_large_ones(spark, sf0001, tmp_path, capsys):
+    out = str(tmp_path / "merged")
+    log = spark.read.parquet(f"{sf0001}/webrequest.parquet")
+    one_hour = log.withColumns({"month": F.lit(3), "day": F.lit(7), "hour": F.lit(5)})
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        log_jobs.upsert_requests(one_hour, out)
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    files = spark.read.parquet(out).select(F.input_file_name()).distinct().count()
+    assert files > 1
+    log_jobs.upsert_requests(one_hour.withColumn("day", F.lit(8)), out)
+    log_jobs.upsert_requests(one_hour.limit(10), out)
+    expected = log.select("hostname", "sequence").distinct().count()
+    assert [r["count"] for r in spark.read.parquet(out).groupBy("day").count().collect()] == [expected] * 2
+    log_jobs.stored_hours(spark, out, log.schema, one_hour.limit(10)).explain()
+    assert "PartitionFilters: [" in (plan := capsys.readouterr().out) and "PartitionFilters: []" not in plan

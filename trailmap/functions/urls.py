@@ -50,6 +50,13 @@ def decode_title(title: Column | str) -> Column:
     return F.try_url_decode(F.replace(_col(title), F.lit("+"), F.lit("%2B")))
 
 
+def decoded_or_raw(title: Column) -> Column:
+    """``title`` percent-decoded once; as it is where an escape or the decoded UTF-8 is invalid."""
+    # decoding marks invalid bytes by U+FFFD; one that the title itself spells out is no such mark
+    marks = decode_title(F.regexp_replace(title, "(?i)%EF%BF%BD|\\x{FFFD}", "x"))
+    return F.when(marks.contains("\ufffd"), title).otherwise(F.coalesce(decode_title(title), title))
+
+
 def host_matches(host: Column, hosts: Sequence[Column | str]) -> Column:
     """True when ``host`` equals one of ``hosts`` exactly (literals or columns)."""
     cond = None
@@ -65,6 +72,7 @@ def referer_attribution(
     hosts: Sequence[Column | str],
     article_path: str = "/wiki/",
     min_title_length: int = 2,
+    decode_titles: bool = False,
 ) -> tuple[Column, Column]:
     """Return ``(prev, rule)`` for a page view's referer.
 
@@ -73,7 +81,7 @@ def referer_attribution(
     1. ``empty``   - referer null, empty, '-' or not an absolute URL with a host: 'other-empty'.
     2. ``article`` - host is one of ``hosts`` (exact, case-sensitive) and the text after the
        first ``article_path`` of the raw path has at least ``min_title_length`` characters:
-       that text, still percent-encoded.
+       that text, still percent-encoded unless ``decode_titles``.
     3. ``class``   - the upstream referer class names a source page.
     4. ``other``   - anything else, a null class included: 'other-other'.
 
@@ -83,6 +91,8 @@ def referer_attribution(
     cls = _col(referer_class)
     host = url_host(ref)
     title = text_after(url_path(ref), article_path)
+    if decode_titles:
+        title = decoded_or_raw(title)
 
     is_empty = ref.isNull() | ref.isin(*EMPTY_REFERERS) | host.isNull()
     is_article = host_matches(host, hosts) & (F.length(title) >= min_title_length)

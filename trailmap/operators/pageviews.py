@@ -61,6 +61,8 @@ def extract_transitions(
     article_path: str = "/wiki/",
     keep: Sequence[str] = ("hostname", "sequence"),
     with_rule: bool = False,
+    min_title_length: int = 2,
+    decode_titles: bool = False,
 ) -> DataFrame:
     """One ``(prev, curr)`` per page view.
 
@@ -68,7 +70,7 @@ def extract_transitions(
     rules of :func:`trailmap.functions.urls.referer_attribution`; ``curr`` is ``page_title``.
     ``hosts`` are the site's own hosts, as literals or as columns (for several sites at once).
     """
-    prev, rule = referer_attribution("referer", "referer_class", hosts, article_path)
+    prev, rule = referer_attribution("referer", "referer_class", hosts, article_path, min_title_length, decode_titles)
     cols = [*keep, prev.alias("prev"), F.col("page_title").alias("curr")]
     if with_rule:
         cols.append(rule.alias("rule"))
@@ -78,8 +80,3 @@ def extract_transitions(
 def count_pairs(transitions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Requests per ``(*keys, prev, curr)``; a null ``curr`` forms its own group."""
     return transitions.groupBy(*keys, "prev", "curr").agg(F.count(F.lit(1)).alias("n"))
-
-
-def site_transitions(requests: DataFrame, site: Site) -> DataFrame:
-    """``filter_pageviews`` then ``extract_transitions`` for one site."""
-    return extract_transitions(filter_pageviews(requests, site), site.hosts, site.article_path)

@@ -16,10 +16,28 @@ from pyspark.sql import functions as F
 
 from trailmap.operators import audits, reports
 from trailmap.operators.dimensions import prepare_pagelinks, prepare_redirects, resolved_links
-from trailmap.plans.navigation import STAGE_NAMES, GraphInputs, build_graph, build_graphs, graph_stages, site_pairs
+from trailmap.plans.navigation import (
+    STAGE_NAMES,
+    GraphInputs,
+    build_graph,
+    build_graphs,
+    graph_stages,
+    graphs_of_pairs,
+    monthly_pairs,
+    site_pairs,
+)
 from trailmap.plans.sql_common import transitions_ctes
 from trailmap.site import DEFAULT_MIN_COUNT, OTHER, Site
-from trailmap.sources.storage import Materializer, replace_slices, run_id, work_dir
+from trailmap.sources.storage import (
+    Materializer,
+    is_published,
+    publish_version,
+    read_published,
+    read_slices,
+    replace_slices,
+    run_id,
+    work_dir,
+)
 from trailmap.sources.tables import (
     PAGE_TABLE,
     PAGELINKS_TABLE,
@@ -31,6 +49,8 @@ from trailmap.sources.tables import (
     read_table,
 )
 
+GRAPH_SLICES = "lang string, month string, prev string, curr string, type string, n bigint"
+
 
 def load_inputs(spark: SparkSession, base_dir: str) -> GraphInputs:
     return GraphInputs(
@@ -85,13 +105,18 @@ def navigation_graphs_by_month(
     min_count: int = DEFAULT_MIN_COUNT,
     out_dir: str | None = None,
     slices: Sequence[tuple[str, str]] | None = None,
+    run: str | None = None,
 ) -> DataFrame:
     """One graph per encyclopedia language and calendar month, from one scan of the log.
 
     Slices are written partitioned by ``lang`` and ``month``.  A run replaces all of them, also
     those that are now empty; ``slices`` restricts a run to some
     ``(lang, 'YYYY-MM')`` slices, e.g. to redo only those.  Returns the stored slices.
-    Without ``out_dir`` the slices go to a fresh folder below ``spark.checkpoint.dir``.
+
+    The pairs of all slices are counted and stored first; then the months of one language after
+    another are built from them and committed together.  ``run`` names a run (say, by the scheduler's
+    id of it): started again under its name after a stop, it neither counts
+    the log nor builds a committed slice again.  Without ``out_dir`` the slices go to a fresh folder below ``spark.checkpoint.dir``.
     """
     inputs = load_inputs(spark, base_dir)
     sites = read_table(spark, base_dir, SITE_TABLE)
@@ -103,12 +128,23 @@ def navigation_graphs_by_month(
                 (F.col("normalized_host.project") == lang) & (F.col("year") == y) & (F.col("month") == m)
             )
         inputs = GraphInputs(inputs.requests.where(wanted), inputs.page, inputs.redirect, inputs.pagelinks)
-    graphs = build_graphs(inputs, sites, min_count=min_count)
     path = out_dir or work_dir(spark, "navigation_graphs_by_month", run_id())
+    progress = f"{path}/_runs/{run or run_id()}"
+    if not is_published(spark, f"{progress}/pairs"):
+        publish_version(monthly_pairs(inputs.requests, sites), f"{progress}/pairs", ["lang"])
+    pairs = read_published(spark, f"{progress}/pairs", "lang string, month string, prev string, curr string, n bigint")
     scope = F.lit(not slices)
     for lang, month in slices or ():
         scope = scope | ((F.col("lang") == lang) & (F.col("month") == month))
-    return replace_slices(graphs, path, ["lang", "month"], scope).select("lang", "month", "prev", "curr", "type", "n")
+    langs = {r.lang for r in sites.where(F.col("project_class") == "encyclopedia").select("lang").distinct().collect()}
+    for lang in sorted(langs & {lang for lang, _ in slices} if slices else langs):
+        if not is_published(spark, f"{progress}/finished/{lang}"):
+            graphs = graphs_of_pairs(pairs.where(F.col("lang") == lang), inputs.for_lang(lang), min_count)
+            replace_slices(graphs, path, ["lang", "month"], scope & (F.col("lang") == lang))
+            publish_version(spark.createDataFrame([(lang,)], "lang string"), f"{progress}/finished/{lang}")
+    return read_slices(spark, path, GRAPH_SLICES, ["lang", "month"], scope).select(
+        "lang", "month", "prev", "curr", "type", "n"
+    )
 
 
 # --- stages ----------------------------------------------------------------------------------

@@ -6,12 +6,15 @@ result in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailmap.functions.urls import decode_title
 from trailmap.operators import logs
 from trailmap.operators.dimensions import prepare_redirects
+from trailmap.operators.logs import partition_hour_index
 from trailmap.operators.pageviews import count_pairs, extract_transitions, filter_pageviews, pageview_condition
 from trailmap.plans.sql_common import (
     HOST_RE,
@@ -305,43 +308,34 @@ REQUEST_KEY = ("hostname", "sequence")
 REQUEST_PARTITIONS = ("year", "month", "day", "hour")
 
 
-def upsert_requests(new_requests: DataFrame, target: str, buckets_per_hour: int = 1) -> None:
+def stored_hours(spark: SparkSession, target: str, schema: StructType, new_requests: DataFrame) -> DataFrame:
+    """The rows of ``target`` in the partition hours that ``new_requests`` has; no other folder is read."""
+    stored = spark.read.schema(schema).parquet(target)
+    touched = [r[0] for r in new_requests.select(partition_hour_index()).distinct().collect()]  # one per hour of log
+    return stored.where(partition_hour_index().isin(touched))
+
+
+def upsert_requests(new_requests: DataFrame, target: str) -> None:
     """Merges ``new_requests`` into the request table at ``target``, one row per request.
 
-    Copies of a request are identical, partition columns included, so deduplication is
-    per partition: only the partitions present in the new rows are read back, merged with the
-    new rows, deduplicated on ``(hostname, sequence)`` and replaced with dynamic partition
-    overwrite.
-
-    The rows are shuffled once, by partition hour and a hash bucket of the request key;
-    the bucket is also a (redundant) grouping key, so the deduplication reuses that
-    distribution, and each task writes the files of a few (hour, bucket) groups instead of
-    a file for every hour.  The number of writer tasks is fixed to
-    ``spark.sql.shuffle.partitions`` so adaptive execution does not merge them into a few
-    tasks that write every partition folder serially.  Raise ``buckets_per_hour`` when an hour holds more rows than
-    one task should write.  The merged rows are checkpointed (to ``spark.checkpoint.dir``)
-    before the write, which cuts the plan's dependency on the files being replaced.
-    Rerunning with the same input, or merging a partition twice, changes nothing.
+    Copies of a request are identical, partition columns included, so only the partition hours
+    present in the new rows are read back, merged with the new rows, deduplicated on
+    ``(hostname, sequence)`` and replaced with dynamic partition overwrite.  Rerunning with the same
+    input, or merging a partition twice, changes nothing.
+
+    The rows are shuffled by request, so no hour is a hot key, and then rebalanced by hour: Spark splits an hour
+    that holds more than one task should write.  Merged rows are checkpointed (to
+    ``spark.checkpoint.dir``) before they replace the files they were read from.
     """
     spark = new_requests.sparkSession
-    merged = new_requests
     try:
-        existing = spark.read.schema(new_requests.schema).parquet(target)
-        touched = new_requests.select(*REQUEST_PARTITIONS).distinct()
-        merged = existing.join(touched, list(REQUEST_PARTITIONS), "left_semi").unionByName(new_requests)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        stored = stored_hours(spark, target, new_requests.schema, new_requests)
+        unique = stored.unionByName(new_requests).dropDuplicates(list(REQUEST_KEY)).checkpoint(eager=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    bucket = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(buckets_per_hour)).alias("_bucket")
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    deduped = (
-        merged.withColumn("_bucket", bucket)
-        .repartition(writers, *REQUEST_PARTITIONS, "_bucket")
-        .dropDuplicates([*REQUEST_PARTITIONS, "_bucket", *REQUEST_KEY])
-        .drop("_bucket")
-        .checkpoint(eager=True)
-    )
-    replace_partitions(deduped, target, REQUEST_PARTITIONS)
+        unique = new_requests.dropDuplicates(list(REQUEST_KEY))
+    replace_partitions(unique.hint("rebalance", *REQUEST_PARTITIONS), target, REQUEST_PARTITIONS)
 
 
 def request_dedup(spark, base_dir, out_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,10 +72,22 @@ class GraphInputs:
         )
 
 
+def site_transitions(views: DataFrame, site: Site, keep: Sequence[str] = ("hostname", "sequence")) -> DataFrame:
+    """The ``(prev, curr)`` of every page view, by the site's own rules for referring titles."""
+    return extract_transitions(
+        views,
+        site.hosts,
+        site.article_path,
+        keep,
+        min_title_length=site.min_title_length,
+        decode_titles=site.decode_titles,
+    )
+
+
 def site_pairs(requests: DataFrame, site: Site, start: DateLike = None, stop: DateLike = None) -> DataFrame:
     """``(lang, prev, curr, n)``: title pair counts of one site over a partition date range."""
     views = filter_pageviews(scan_requests(requests, start, stop), site)
-    transitions = extract_transitions(views, site.hosts, site.article_path, keep=())
+    transitions = site_transitions(views, site, keep=())
     return _with_lang(count_pairs(transitions), site.lang).select("lang", "prev", "curr", "n")
 
 
@@ -91,7 +103,7 @@ def build_graph(
 
     Every ``n > min_count``; ``type`` is 'external' exactly when ``prev`` is a source page,
     else 'link' or 'other'.  Reports that need no such difference leave out ``label_links``: then both
-    are 'other', and the link table, the largest dimension, is not read.  Titles are exact and never decoded.
+    are 'other', and the link table, the largest dimension, is not read.  Titles are exact.
     """
     dims = inputs.for_lang(site.lang)
     pairs = site_pairs(inputs.requests, site, start, stop)
@@ -122,7 +134,7 @@ def graph_stages(
     """
     dims = inputs.for_lang(site.lang)
     views = filter_pageviews(scan_requests(inputs.requests, start, stop), site)
-    transitions = extract_transitions(views, site.hosts, site.article_path)
+    transitions = site_transitions(views, site)
     pairs = store(_with_lang(count_pairs(transitions.drop("hostname", "sequence")), site.lang))
     nodes = graph_nodes(dims.page)
     id_pairs = titles_to_ids(pairs, nodes, KEYS)
@@ -147,27 +159,21 @@ def month_label() -> F.Column:
     return F.format_string("%04d-%02d", F.col("year"), F.col("month"))
 
 
-def build_graphs(
-    inputs: GraphInputs,
-    sites: DataFrame,
-    project_class: str = "encyclopedia",
-    min_count: int = DEFAULT_MIN_COUNT,
-    article_path: str = "/wiki/",
+def monthly_pairs(
+    requests: DataFrame, sites: DataFrame, project_class: str = "encyclopedia", article_path: str = "/wiki/"
 ) -> DataFrame:
-    """One graph per (language, calendar month), from a single scan of the request log.
+    """``(lang, month, prev, curr, n)``: title pair counts of every site and calendar month, from one scan.
 
     ``sites`` is the site table (``lang``, ``project_class``, ``desktop_host``,
     ``mobile_host``): one row per wiki, a small configuration table that does not grow with
-    traffic, so it is broadcast to attach each page view's own hosts.  Output:
-    ``(lang, month, prev, curr, type, n)``; each slice equals :func:`build_graph` for that
-    language and month.
+    traffic, so it is broadcast to attach each page view's own hosts.
     """
     keys = ("lang", "month")
     site_hosts = sites.where(F.col("project_class") == project_class).select(
         F.col("lang").alias("site_lang"), "desktop_host", "mobile_host"
     )
     views = (
-        inputs.requests.where(pageview_condition(project_class, None))
+        requests.where(pageview_condition(project_class, None))
         .select(
             F.col("normalized_host.project").alias("lang"),
             month_label().alias("month"),
@@ -180,9 +186,20 @@ def build_graphs(
     transitions = extract_transitions(
         views, [F.col("desktop_host"), F.col("mobile_host")], article_path, keep=keys
     )
-    pairs = count_pairs(transitions, keys)
+    return count_pairs(transitions, keys)
+
+
+def graphs_of_pairs(pairs: DataFrame, inputs: GraphInputs, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+    """One graph per (language, calendar month) of counted title pairs: ``(lang, month, prev, curr, type, n)``."""
+    keys = ("lang", "month")
     nodes = graph_nodes(inputs.page)
     resolved = titles_to_resolved_ids(pairs, nodes, title_targets(inputs.page, inputs.redirect), keys)
     frequent = merge_frequent(resolved, min_count, keys)
     labelled = label_link_types(frequent, link_edges(inputs.pagelinks, inputs.page, inputs.redirect), keys)
     return ids_to_titles(labelled, inputs.page, keys).select(*keys, "prev", "curr", "type", "n")
+
+
+def build_graphs(inputs: GraphInputs, sites: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+    """One graph per (language, calendar month), from a single scan of the request log; each slice
+    equals :func:`build_graph` for that language and month."""
+    return graphs_of_pairs(monthly_pairs(inputs.requests, sites), inputs, min_count)

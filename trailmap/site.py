@@ -49,12 +49,18 @@ class Site:
 
     ``domain`` is the registered domain of the family; the desktop host is
     ``<lang>.<domain>`` and the mobile host ``<lang>.m.<domain>``.
+
+    Titles in referers are percent-encoded where they are not plain ASCII.  ``decode_titles`` decodes them, so
+    that articles with such titles keep the traffic they send.  Referring titles shorter than
+    ``min_title_length`` characters do not count as articles.
     """
 
     lang: str = "en"
     project_class: str = "encyclopedia"
     domain: str = "encyclopedia.example"
     article_path: str = "/wiki/"
+    decode_titles: bool = False
+    min_title_length: int = 2
 
     @property
     def desktop_host(self) -> str:

@@ -22,6 +22,7 @@ from operator import or_
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMIT_LOG = "_commits"
 
@@ -75,8 +76,16 @@ def replace_slices(df: DataFrame, path: str, slice_cols: Sequence[str], scope: C
     if before and (stale := {own for file, own in files().items() if file in before}):
         emptied = spark.createDataFrame(sorted(stale), df.select(*slice_cols).schema)
         replace_partitions(df.limit(0).unionByName(emptied, allowMissingColumns=True), path, slice_cols)
-    valued = reduce(or_, [F.col(c).isNotNull() for c in df.columns if c not in slice_cols])
-    return spark.read.schema(df.schema).parquet(path).where(scope & valued)
+    return read_slices(spark, path, df.schema, slice_cols, scope)
+
+
+def read_slices(
+    spark: SparkSession, path: str, schema: StructType | str, slice_cols: Sequence[str], scope: Column
+) -> DataFrame:
+    """The rows of the slices within ``scope`` that :func:`replace_slices` stored; emptied slices have none."""
+    stored = spark.read.schema(schema).parquet(path)
+    valued = reduce(or_, [F.col(c).isNotNull() for c in stored.columns if c not in slice_cols])
+    return stored.where(scope & valued)
 
 
 def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_cols: Sequence[str] = ()) -> None:
@@ -109,9 +118,22 @@ def latest_version(spark: SparkSession, path: str) -> str:
     return row[0]
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of the table at ``path``."""
-    return spark.read.parquet(f"{path}/v={latest_version(spark, path)}")
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has a committed version."""
+    try:
+        latest_version(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The newest committed version of the table at ``path``; a partitioned table without rows needs
+    its ``schema``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{path}/v={latest_version(spark, path)}")
 
 
 class Materializer:
