@@ -21,23 +21,30 @@ from pyspark.sql import functions as F
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
-#: Words whose ids a worker remembers before it starts afresh; they take about 200 MB.
+#: Words whose ids a task remembers before it starts afresh; they take about 200 MB.
 REMEMBERED = 500_000
 END_OF_DOCUMENT = 0
 #: What may close a word; an apostrophe may belong to it.
 CLOSING = string.punctuation.replace("'", "")
 
 
+@cache
+def worker_vocabulary(path: str):
+    """The vocabulary, loaded once for all tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """Token ids of whole texts from a vocabulary that joins neither across white space nor across
     the end of a run of letters.  The ids of each distinct word, and of words without their
-    closing punctuation, are looked up once and remembered, packed as bytes."""
+    closing punctuation, are looked up once and remembered, packed as bytes.  Each task has its own, so that
+    idle workers hold no memory that later stages need."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = worker_vocabulary(path)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -72,12 +79,6 @@ class WordTokenizer:
             self.words[word] = parts[stem] + parts[closing]
 
 
-@cache
-def worker_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, so they share what it remembers."""
-    return WordTokenizer(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, ids_crc32`` (and ``ids``).
 
@@ -87,7 +88,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = worker_tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
