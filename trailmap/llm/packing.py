@@ -30,11 +30,20 @@ CLOSING = string.punctuation.replace("'", "")
 
 @cache
 def worker_vocabulary(path: str):
-    """The vocabulary, loaded once for all tasks of a Python worker."""
+    """The vocabulary, loaded once for all tasks of a Python worker: as it is; for lists of words that are letters
+    only, which need none of its rules for cutting text; and which of its ids end a word."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    return Tokenizer.from_file(path)
+    whole = Tokenizer.from_file(path)
+    letters = Tokenizer(whole.model)
+    letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    letters.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    )
+    ending = np.zeros(whole.get_vocab_size(), bool)
+    ending[[i for token, i in whole.get_vocab().items() if token.endswith(whole.model.end_of_word_suffix)]] = True
+    return whole, letters, ending
 
 
 class WordTokenizer:
@@ -44,7 +53,7 @@ class WordTokenizer:
     idle workers hold no memory that later stages need."""
 
     def __init__(self, path: str):
-        self.tokenizer = worker_vocabulary(path)
+        self.whole, self.letters, self.ending = worker_vocabulary(path)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -59,24 +68,32 @@ class WordTokenizer:
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        split = []
+        split, plain, other = [], {}, {}
+        parts = self.parts
         for word in words:
-            stem, closing = word, ""
-            if "<|" not in word:  # else it may be a special token
-                # the vocabulary is in lower case; outside ASCII, case and accents depend on each other
-                plain = word.lower() if word.isascii() else word
-                stem = plain.rstrip(CLOSING)
-                if stem[-1:].isalpha():
-                    closing = plain[len(stem) :]
-                else:
-                    stem = plain
+            # the vocabulary is in lower case; outside ASCII, case and accents depend on each other
+            stem, closing = word.lower() if word.isascii() else word, ""
+            if not stem.isalpha():
+                if "<|" in word:  # it may be a special token
+                    stem = word
+                elif (opened := stem.rstrip(CLOSING)).lower()[-1:].isalpha():
+                    stem, closing = opened, stem[len(opened) :]
+                if closing and closing not in parts:
+                    other[closing] = None
+            if stem not in parts:
+                # a letter's lower case may hold an accent of its own, which is no letter
+                (plain if stem.lower().isalpha() else other)[stem] = None
             split.append((word, stem, closing))
-        parts = self.parts
-        new = list({p for _, *own in split for p in own if p not in parts})
-        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        if plain:
+            ids = np.array(self.letters.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            coded, start = ids.tobytes(), 0
+            for part, end in zip(plain, ((np.flatnonzero(self.ending[ids]) + 1) * 4).tolist(), strict=True):
+                parts[part] = coded[start:end]
+                start = end
+        for part, coded in zip(other, self.whole.encode_batch_fast(list(other), add_special_tokens=False)):
             parts[part] = array("I", coded.ids).tobytes()
         for word, stem, closing in split:
-            self.words[word] = parts[stem] + parts[closing]
+            self.words[word] = parts[stem] + parts[closing] if closing else parts[stem]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids: bool = False) -> DataFrame:
