@@ -26,6 +26,8 @@ LEAST = 80
 #: Text bytes behind one fragment, and shingles compared in one task.
 FRAGMENT_BYTES = 16 << 20
 TASK_SHINGLES = 400_000
+#: Characters of text whose shingles a task holds at once, unless one text is longer.
+HELD_CHARS = 4 << 20
 
 #: A batch of documents with their postings in one part: one row instead of a row per shingle.
 LAYOUT = {"ids": np.int64, "sizes": np.int32, "lengths": np.int32, "hashes": np.uint64, "spread": np.int32}
@@ -52,6 +54,23 @@ def _dealt(
             yield _packed(parts[own[0]], ids[held], sizes[held], lengths, hashes[own], spread[own])
 
 
+def _in_turns(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    turns = batch["text"].str.len().fillna(0).cumsum() // HELD_CHARS
+    for _, own in batch.groupby(turns):
+        yield own
+
+
+def _occurrences(hashes: np.ndarray) -> np.ndarray:
+    """How often each hash occurs, in about half the memory that ``np.unique`` needs to tell."""
+    order = np.argsort(hashes)
+    held = hashes[order]
+    starts = np.flatnonzero(np.append(True, held[1:] != held[:-1])[: len(held)])
+    counts = np.diff(starts, append=len(held)).astype(np.int32)
+    out = np.empty(len(hashes), np.int32)
+    out[order] = np.repeat(counts, counts)
+    return out
+
+
 def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
     """Per document: ``doc_id, n`` (its distinct shingles), and, if at least 80 % of them occur in other
     documents too, those ``shared`` shingles (packed, rarest first), the ``probes`` of them by
@@ -62,9 +81,7 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
     none = np.zeros(0)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
+        for batch in (own for whole in batches for own in _in_turns(whole)):
             sets = [np.unique(shingles(text)) for text in batch["text"]]
             ids, sizes = batch["doc_id"].to_numpy(np.int64), np.array([len(s) for s in sets])
             hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -74,10 +91,9 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
 
     def count(fragment: pd.DataFrame) -> pd.DataFrame:
         ids, sizes, lengths, hashes, _ = _unpacked(fragment)
-        _, where, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        spread, owner = counts[where], np.repeat(np.arange(len(ids)), lengths)
+        spread, owner = _occurrences(hashes), np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
         common, listed = np.flatnonzero(spread > 1), np.flatnonzero(lengths == 0)
-        out = list(_dealt(ids[owner[common]] % fragments, ids, sizes, owner[common], hashes[common], spread[common]))
+        out = list(_dealt((ids % fragments)[owner[common]], ids, sizes, owner[common], hashes[common], spread[common]))
         for part in np.unique(ids[listed] % fragments):
             own = listed[ids[listed] % fragments == part]
             out.append(_packed(part, ids[own], sizes[own], lengths[own], none, none))
