@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.llm.batches import bound_batches
 from trailmap.llm.shingles import FixedFilter, shingles
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
@@ -102,6 +103,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame, least_share: float = 0.
                     rows.append((doc_id, _signed(hits), _signed(np.concatenate(found))))
             yield pd.DataFrame(rows, columns=["doc_id", "hits", "keys"])
 
+    bound_batches(docs.sparkSession)
     candidates, _ = keep(
         docs.where("doc_id is not null")
         .select(F.col("doc_id").cast("long"), "text")

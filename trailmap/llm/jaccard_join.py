@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.llm.batches import bound_batches
 from trailmap.llm.shingles import shingles
 from trailmap.operators.components import component_labels
 from trailmap.sources.storage import Materializer
@@ -26,8 +27,6 @@ LEAST = 80
 #: Text bytes behind one fragment, and shingles compared in one task.
 FRAGMENT_BYTES = 16 << 20
 TASK_SHINGLES = 400_000
-#: Characters of text whose shingles a task holds at once, unless one text is longer.
-HELD_CHARS = 4 << 20
 
 #: A batch of documents with their postings in one part: one row instead of a row per shingle.
 LAYOUT = {"ids": np.int64, "sizes": np.int32, "lengths": np.int32, "hashes": np.uint64, "spread": np.int32}
@@ -54,12 +53,6 @@ def _dealt(
             yield _packed(parts[own[0]], ids[held], sizes[held], lengths, hashes[own], spread[own])
 
 
-def _in_turns(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    turns = batch["text"].str.len().fillna(0).cumsum() // HELD_CHARS
-    for _, own in batch.groupby(turns):
-        yield own
-
-
 def _occurrences(hashes: np.ndarray) -> np.ndarray:
     """How often each hash occurs, in about half the memory that ``np.unique`` needs to tell."""
     order = np.argsort(hashes)
@@ -81,7 +74,9 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
     none = np.zeros(0)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (own for whole in batches for own in _in_turns(whole)):
+        for batch in batches:
+            if batch.empty:
+                continue
             sets = [np.unique(shingles(text)) for text in batch["text"]]
             ids, sizes = batch["doc_id"].to_numpy(np.int64), np.array([len(s) for s in sets])
             hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -121,6 +116,7 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
             rows.append((doc_id, n, own.tobytes(), probes, content))
         return pd.DataFrame(rows, columns=["doc_id", "n", "shared", "probes", "content"])
 
+    bound_batches(docs.sparkSession)
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     counted = known.mapInPandas(cut, PACKED).groupBy("part").applyInPandas(count, PACKED)
     schema = "doc_id long, n long, shared binary, probes array<long>, content binary"

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.llm.batches import bound_batches
 from trailmap.sources.tables import read_table
 
 GRAM = 4
@@ -139,6 +140,7 @@ def fit_language_filter(
 def identify_languages(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` for every row (see ``LanguageFilter.predict``);
     columns already called so are replaced.  Without a model every text is ``und``."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.llm.batches import bound_batches
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
@@ -81,6 +82,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 assert len(ids) == total
                 yield pd.DataFrame({"run": own.view(np.int64), "doc_id": ids, "first": first, "until": until})
 
+    bound_batches(docs.sparkSession)
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     spans, _ = keep(known.mapInPandas(hashed, "run long, doc_id long, first int, until int"))
     origin = F.struct("doc_id", "first")
