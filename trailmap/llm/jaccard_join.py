@@ -25,7 +25,7 @@ from trailmap.sources.tables import read_table
 #: Two sets link if 100 * intersection >= LEAST * union.
 LEAST = 80
 #: Text bytes behind one fragment, and shingles compared in one task.
-FRAGMENT_BYTES = 16 << 20
+FRAGMENT_BYTES = 8 << 20
 TASK_SHINGLES = 400_000
 
 #: A batch of documents with their postings in one part: one row instead of a row per shingle.
@@ -80,8 +80,9 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
             sets = [np.unique(shingles(text)) for text in batch["text"]]
             ids, sizes = batch["doc_id"].to_numpy(np.int64), np.array([len(s) for s in sets])
             hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-            yield from _dealt((hashes // width).astype(np.int64), ids, sizes, owner, hashes, np.zeros(len(hashes)))
-            # every document is listed once with its size, also one that shares nothing
+            unsized, unknown = np.zeros(len(ids)), np.zeros(len(hashes))
+            yield from _dealt((hashes // width).astype(np.int64), ids, unsized, owner, hashes, unknown)
+            # only here has a document its size; this also lists those that share nothing
             yield _packed(ids[0] % fragments, ids, sizes, np.zeros(len(ids)), none, none)
 
     def count(fragment: pd.DataFrame) -> pd.DataFrame:
@@ -96,7 +97,9 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
 
     def gather(part: pd.DataFrame) -> pd.DataFrame:
         ids, sizes, lengths, hashes, spread = _unpacked(part)
-        known, first, where = np.unique(ids, return_index=True, return_inverse=True)
+        known, where = np.unique(ids, return_inverse=True)
+        totals = np.zeros(len(known), np.int64)
+        np.maximum.at(totals, where, sizes)
         owner = np.repeat(where, lengths)
         order = np.lexsort((hashes, spread, owner))
         owner, hashes = owner[order], hashes[order]
@@ -104,7 +107,7 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
         owner, hashes = owner[fresh], hashes[fresh]
         counts = np.bincount(owner, minlength=len(known))
         rows = []
-        for doc_id, n, own in zip(known.tolist(), sizes[first].tolist(), np.split(hashes, np.cumsum(counts)[:-1])):
+        for doc_id, n, own in zip(known.tolist(), totals.tolist(), np.split(hashes, np.cumsum(counts)[:-1])):
             needed = -(-LEAST * n // 100)  # of n shingles, so many must be a partner's too
             if not n or len(own) < needed:
                 rows.append((doc_id, n, None, None, None))
