@@ -22,8 +22,8 @@ from trailmap.llm.batches import bound_batches
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
-#: Words whose ids a task remembers before it starts afresh; they take about 200 MB.
-REMEMBERED = 500_000
+#: Words whose ids a task remembers before it starts afresh; they take about 100 MB.
+REMEMBERED = 650_000
 END_OF_DOCUMENT = 0
 #: What may close a word; an apostrophe may belong to it.
 CLOSING = string.punctuation.replace("'", "")
@@ -56,21 +56,19 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.whole, self.letters, self.ending = worker_vocabulary(path)
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
         if new := [w for w in dict.fromkeys(words) if w not in self.words]:
             if len(self.words) > REMEMBERED:
                 self.words.clear()
-                self.parts.clear()
                 new = list(dict.fromkeys(words))
             self._learn(new)
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
 
     def _learn(self, words: list[str]) -> None:
         split, plain, other = [], {}, {}
-        parts = self.parts
+        known = self.words  # a word's parts are words as well
         for word in words:
             # the vocabulary is in lower case; outside ASCII, case and accents depend on each other
             stem, closing = word.lower() if word.isascii() else word, ""
@@ -79,9 +77,9 @@ class WordTokenizer:
                     stem = word
                 elif (opened := stem.rstrip(CLOSING)).lower()[-1:].isalpha():
                     stem, closing = opened, stem[len(opened) :]
-                if closing and closing not in parts:
+                if closing and closing not in known:
                     other[closing] = None
-            if stem not in parts:
+            if stem not in known:
                 # a letter's lower case may hold an accent of its own, which is no letter
                 (plain if stem.lower().isalpha() else other)[stem] = None
             split.append((word, stem, closing))
@@ -89,12 +87,12 @@ class WordTokenizer:
             ids = np.array(self.letters.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
             coded, start = ids.tobytes(), 0
             for part, end in zip(plain, ((np.flatnonzero(self.ending[ids]) + 1) * 4).tolist(), strict=True):
-                parts[part] = coded[start:end]
+                known[part] = coded[start:end]
                 start = end
         for part, coded in zip(other, self.whole.encode_batch_fast(list(other), add_special_tokens=False)):
-            parts[part] = array("I", coded.ids).tobytes()
+            known[part] = array("I", coded.ids).tobytes()
         for word, stem, closing in split:
-            self.words[word] = parts[stem] + parts[closing] if closing else parts[stem]
+            known[word] = known[stem] + known[closing] if closing else known[stem]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids: bool = False) -> DataFrame:
