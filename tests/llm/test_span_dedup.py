@@ -2,13 +2,13 @@ from __future__ import annotations
 
 import random
 
-from trailmap.llm.span_dedup import documents_without_repeats, remove_repeated_spans, runs, sentence_ends
+from trailmap.llm.span_dedup import documents_without_repeats, remove_repeated_spans, runs, word_ends
 
 
 def brute_force(docs):
     seen, out = set(), {}
     for doc_id, text in sorted(docs):
-        ends, gone = sentence_ends(text or ""), set()
+        ends, gone = word_ends(text or ""), set()
         for run, first, until in zip(*runs(text)):
             if run in seen:
                 gone |= set(range(first, until))
@@ -17,6 +17,23 @@ def brute_force(docs):
     return out
 
 
+def test_passages_inside_sentences_go(spark):
+    rng = random.Random(7)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    passages = [f"{words(25)}. {words(25)}" if i % 2 else words(50) for i in range(200)]
+    docs = [(2 * i + late, f"{words(9 + 30 * late)} {p} {words(12)}.") for i, p in enumerate(passages) for late in (0, 1)]
+    rows = remove_repeated_spans(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    got = {r.doc_id: set(r.text.split()) for r in rows}
+    for i, passage in enumerate(passages):
+        early, late = (set(docs[2 * i + n][1].split()) for n in (0, 1))
+        own = set(passage.split())
+        assert got[2 * i] == early and late - own <= got[2 * i + 1]
+        assert len(got[2 * i + 1] & own) <= 30
+
+
 def test_table_equals_one_pass_in_order(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     rows = documents_without_repeats(spark, sf001).collect()

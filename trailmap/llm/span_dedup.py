@@ -1,5 +1,5 @@
-"""Removes passages that repeat across documents: every run of consecutive sentences is hashed
-and joined with all other runs; only the first place of a repeated run keeps its sentences."""
+"""Removes passages that repeat across documents: runs of twenty words are hashed and joined with
+all other runs; only the first place of a repeated run keeps its words."""
 
 from __future__ import annotations
 
@@ -18,59 +18,66 @@ from trailmap.sources.tables import read_table
 
 #: A sentence ends after . ! or ? before white space, and at a line break.
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*")
-#: Longer sentences, such as texts without full stops, are cut after words that their own hash
-#: picks, about one in eight, so equal passages are cut alike wherever they stand.
-LONG_SENTENCE = 40
-RUN_SENTENCES, RUN_WORDS = 2, 20
-
-
-def sentence_ends(text: str) -> list[int]:
-    """The positions at which the sentences of ``text`` end, white space after them included."""
-    ends, start = [], 0
-    for end in [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)]:
-        if text.count(" ", start, end) >= LONG_SENTENCE:
-            for word in re.finditer(r"\S+\s*", text[start:end]):
-                if xxhash.xxh3_64_intdigest(word[0].strip().encode("utf-8", "replace")) % 8 == 0:
-                    ends.append(start + word.end())
-        if end > start and (not ends or ends[-1] < end):
-            ends.append(end)
-        start = end
-    return ends
+WORD = re.compile(r"\s*\S+\s*")
+RUN_WORDS = 20
+#: Of so many runs in a row, each a word further, the one with the least hash is always compared.  So
+#: any 35 words that two texts share hold a run that is compared in both, wherever they stand.
+WINDOW = 16
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+
+
+def word_ends(text: str) -> np.ndarray:
+    """The positions at which the words of ``text`` end, white space after them included."""
+    return np.cumsum([len(word) for word in WORD.findall(text)], dtype=np.int64)
+
+
+def _run_hashes(words: list[str]) -> np.ndarray:
+    """A hash of every twenty words in a row."""
+    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    powers, inverses = (np.full(len(own), base).cumprod(dtype=np.uint64) for base in (BASE, INVERSE))
+    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * powers, dtype=np.uint64)])
+    out = (before[RUN_WORDS:] - before[:-RUN_WORDS]) * inverses[: len(own) - RUN_WORDS + 1]
+    return (out ^ (out >> np.uint64(32))) * BASE
+
+
+def _least_of_window(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are the least of any ``WINDOW`` in a row; windows may reach over the ends."""
+    edge = np.full(WINDOW - 1, np.iinfo(np.uint64).max)
+    least = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, hashes, edge]), WINDOW).min(axis=1)
+    return np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(axis=1) == hashes
 
 
 def runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and end of the shortest run from each sentence on that has at least two
-    sentences and twenty words; runs that the text cuts short are left out."""
+    """Hash, first word and end of the runs of twenty words to compare: those that start or end with a
+    sentence, so that repeated sentences go as a whole, and those that their own hashes pick."""
     text = text or ""
-    hashes, sizes, start = [], [], 0
-    for end in sentence_ends(text):
-        words = text[start:end].lower().split()
-        hashes.append(xxhash.xxh3_64_digest(" ".join(words).encode("utf-8", "replace")))
-        sizes.append(len(words))
-        start = end
-    before = np.concatenate([[0], np.cumsum(sizes)])
-    first = np.arange(len(sizes))
-    until = np.maximum(first + RUN_SENTENCES, np.searchsorted(before, before[:-1] + RUN_WORDS)) if sizes else first
-    first, until = first[until <= len(sizes)], until[until <= len(sizes)]
-    joined = b"".join(hashes)
-    own = [xxhash.xxh3_64_intdigest(joined[8 * a : 8 * b]) for a, b in zip(first.tolist(), until.tolist())]
-    return np.array(own, np.uint64), first, until
-
-
-def without_sentences(text: str | None, spans: list | None) -> str | None:
-    """``text`` without the sentences that the spans (first, end) cover."""
+    words = text.encode("utf-8", "replace").decode().lower().split()
+    if len(words) < RUN_WORDS:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes = _run_hashes(words)
+    picked = _least_of_window(hashes)
+    breaks = np.searchsorted(word_ends(text), [m.end() for m in SENTENCE_END.finditer(text)], "right")
+    picked[breaks[breaks < len(hashes)]] = True
+    picked[breaks[breaks >= RUN_WORDS] - RUN_WORDS] = True
+    first = np.flatnonzero(picked)
+    return hashes[first], first, first + RUN_WORDS
+
+
+def without_words(text: str | None, spans: list | None) -> str | None:
+    """``text`` without the words that the spans, given by their first words, cover."""
     if text is None or spans is None or not len(spans):
         return text
-    ends = sentence_ends(text)
+    ends = word_ends(text)
     gone = np.zeros(len(ends), bool)
-    for span in spans:
-        gone[span["first"] : span["until"]] = True
+    for first in spans:
+        gone[first : first + RUN_WORDS] = True
     return "".join(text[a:b] for a, b, out in zip([0, *ends], ends, gone) if not out)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, spans)``: the runs of each document that stand earlier in the corpus, by ``doc_id``
-    and place; documents without such runs have no row, nor have rows with a null id."""
+    """``(doc_id, spans)``: the first words of each document's runs that stand earlier in the corpus, by
+    ``doc_id`` and place; documents without such runs have no row, nor have rows with a null id."""
     keep = Materializer(docs.sparkSession, "spans")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,13 +85,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             found = [runs(text) for text in batch["text"]]
             if total := sum(len(f[0]) for f in found):
                 ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f[0]) for f in found])
-                own, first, until = (np.concatenate([f[i] for f in found]) for i in range(3))
+                own, first = (np.concatenate([f[i] for f in found]) for i in range(2))
                 assert len(ids) == total
-                yield pd.DataFrame({"run": own.view(np.int64), "doc_id": ids, "first": first, "until": until})
+                yield pd.DataFrame({"run": own.view(np.int64), "doc_id": ids, "first": first})
 
     bound_batches(docs.sparkSession)
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    spans, _ = keep(known.mapInPandas(hashed, "run long, doc_id long, first int, until int"))
+    spans, _ = keep(known.mapInPandas(hashed, "run long, doc_id long, first int"))
     origin = F.struct("doc_id", "first")
     firsts = (
         spans.groupBy("run")
@@ -96,15 +103,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         spans.join(firsts, "run")
         .where(origin != F.col("origin"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first", "until")).alias("spans"))
+        .agg(F.collect_set("first").alias("spans"))
     )
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_removed``, the characters cut.
 
-    The first document by ``doc_id`` keeps a passage, later ones lose every sentence of it; a
-    copy of a whole document keeps an empty text.  White space and case do not count in
+    The first document by ``doc_id`` keeps a passage, later ones lose it; a copy of a whole
+    document keeps an empty text.  Of a passage that starts or ends inside a sentence, up to 15 words may
+    stay at that end.  Passages of under twenty words stay.  White space and case do not count in
     comparisons.  Ids must be unique (repeated rows are one document); rows with a null id
     or text stay as they are.
     """
@@ -113,7 +121,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without_sentences(t, s) for t, s in zip(texts, spans)], dtype=object)
+        return pd.Series([without_words(t, s) for t, s in zip(texts, spans)], dtype=object)
 
     columns = [c for c in docs.columns if c != "n_removed"]
     joined = docs.join(found, F.col("doc_id") == F.col("__doc"), "left")
