@@ -37,6 +37,20 @@ def test_parts_of_a_page():
     assert {k: main_text(k, set()) for k in odd} == odd
 
 
+def test_site_parts_around_the_article_stay():
+    # made-up pages
+    story = "<article><h1>Head</h1><p>A story of some length</p><div class='share'>Share</div></article>"
+    text = "Head\nA story of some length"
+    comments = "<section id='comments'><article>A comment that is longer than the story itself</article></section>"
+    for around in ("<div class='layout has-sidebar'>{}</div>", "<form>{}</form>", "<div class='with-comments'>{}</div>",
+                   "<main><div class='has-menu'>{}</div></main>"):
+        assert main_text(f"<p>Skip</p>{around.format(story + '<nav>menu</nav>')}", set()) == text
+        assert main_text(f"<form>{story}</form>{comments}", set()) == text
+    assert main_text(f"{story}{comments}<aside><article>Teaser</article></aside>", set()) == text
+    assert main_text("<p>A story without a mark</p><aside><article>Teaser</article></aside>", set()) == "A story without a mark"
+    assert main_text("<p>Text</p><section><article class='comment'>Nice story, thanks</article></section>", set()) == "Text"
+
+
 def test_recurring_subtrees_go_but_shared_paragraphs_stay(spark):
     def page(i):
         return f"<div><div><span>Join our list</span></div><p>Same line</p><p>Story {i} of the day</p></div>"

@@ -57,6 +57,7 @@ class Element:
     parts: list[str] = field(default_factory=list)
     digest: int = 0
     has_article: bool = False
+    comments: bool = False
 
     def lineage(self) -> Iterator[Element]:
         own: Element | None = self
@@ -65,6 +66,10 @@ class Element:
             own = own.parent
 
 
+def _said(attributes: str) -> str:
+    return " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(attributes))
+
+
 def _is_site_part(tag: str, attributes: str, parent: Element) -> bool:
     if tag in SITE_PARTS:
         return True
@@ -72,8 +77,7 @@ def _is_site_part(tag: str, attributes: str, parent: Element) -> bool:
         return all(e.tag not in ("article", "main") for e in parent.lineage())
     if tag in ("html", "body", "main") or tag in PROSE:
         return False
-    said = " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(attributes))
-    return bool((COMMENT_WORDS if tag == "article" else SITE_WORDS).search(said))
+    return bool((COMMENT_WORDS if tag == "article" else SITE_WORDS).search(_said(attributes)))
 
 
 def parse(page: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
@@ -120,7 +124,9 @@ def parse(page: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
                 break
             if e.tag in BOXES or e.tag in ENDS_ITSELF.get(closes, ()):
                 break
-        top = Element(tag, top, _is_site_part(tag, attributes, top), has_article=tag in ("article", "main"))
+        site_part = _is_site_part(tag, attributes, top)
+        comments = site_part and bool(COMMENT_WORDS.search(_said(attributes)))
+        top = Element(tag, top, site_part, has_article=tag in ("article", "main"), comments=comments)
         elements.append(top)
     pending.append(page[at:])
     end_block()
@@ -136,13 +142,39 @@ def template_candidates(elements: list[Element]) -> set[int]:
     }
 
 
+def _around_main_article(blocks: list[tuple[Element, str]]) -> set[int]:
+    """The ids of the elements that hold the page's main article, which are no site parts whatever
+    they are called: a form around the whole page, or a layout "has-sidebar".
+
+    The main article is the one with the most text, comments last.  If the page has more text outside
+    articles and lists, that is the story, and articles in site parts are teasers."""
+    sizes: dict[int, int] = {}
+    articles: dict[int, Element] = {}
+    outside = 0
+    for element, text in blocks:
+        for e in element.lineage():
+            if e.site_part:
+                break
+            if e.tag in ("article", "main"):
+                articles[id(e)] = e
+                sizes[id(e)] = sizes.get(id(e), 0) + len(text)
+                break
+        else:
+            outside += len(text) if element.tag != "li" else 0
+    if not articles:
+        return set()
+    main = max(articles.values(), key=lambda a: (not any(e.comments for e in a.lineage()), sizes[id(a)]))
+    return {id(e) for e in main.lineage()} if sizes[id(main)] > outside else set()
+
+
 def main_text(page: str | None, templates: set[int]) -> str:
     """The blocks of the article, or of the whole page if none is marked, one a line."""
     blocks, _ = parse(page)
+    around = _around_main_article(blocks)
     kept = []
     for element, text in blocks:
         lineage = list(element.lineage())
-        if not any(e.site_part or e.digest in templates for e in lineage):
+        if not any((e.site_part and id(e) not in around) or e.digest in templates for e in lineage):
             kept.append((any(e.tag in ("article", "main") for e in lineage), text))
     marked = any(inside for inside, _ in kept)
     return "\n".join(text for inside, text in kept if inside or not marked)
