@@ -64,3 +64,17 @@ def test_recurring_subtrees_go_but_shared_paragraphs_stay(spark):
     assert all(got[i] == "Join our list\nSame line\nStory 1 of the day" for i in range(20, 40))
     assert (got[50], got[None], got[51]) == ("Join our list\nSame line\nStory 3 of the day", "", "")
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_what_few_pages_or_articles_share_stays(spark):
+    def page(i):
+        shared = "<ul><li>Tea</li></ul>" if i < 6 else ""
+        return f"<div><span>Our site</span></div><section><p>Story {i} of the day</p>{shared}</section>"
+
+    def article(i):
+        return f"<div>Our site</div><article><p>Story {i} of the day</p><table><tr><td>Tea</table></article>"
+
+    made = [(i, "https://a.example/", page(i)) for i in range(100)]
+    made += [(i, "https://b.example/", article(i)) for i in range(100, 110)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i} of the day" + ("\nTea" if i < 6 or i >= 100 else "") for i in range(110)}

@@ -48,6 +48,9 @@ COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies))(?:$|[\s_-])
 #: A start tag that ends an open element of its kind, unless one of these lies between.
 ENDS_ITSELF = {"p": (), "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",)}
 
+#: Stands for the page itself among the hashes of its subtrees, which are never negative.
+WHOLE_PAGE = -1
+
 
 @dataclass
 class Element:
@@ -135,10 +138,15 @@ def parse(page: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
 
 
 def template_candidates(elements: list[Element]) -> set[int]:
-    """Hashes of the subtrees that may be a site's template: boxes with text that neither are nor
-    hold the article.  Paragraphs are no candidates, as articles may quote the same line."""
+    """Hashes of the subtrees that may be a site's template: boxes with text that neither are, hold nor
+    belong to an article.  Paragraphs are no candidates, as pages may quote the same line."""
     return {
-        e.digest for e in elements if e.tag in BOXES - {"html", "body", "head", "title"} and any(e.parts) and not e.has_article
+        e.digest
+        for e in elements
+        if e.tag in BOXES - {"html", "body", "head", "title"}
+        and any(e.parts)
+        and not e.has_article
+        and all(a.tag not in ("article", "main") for a in e.lineage())
     }
 
 
@@ -186,11 +194,11 @@ def host_of(url: str | Column = "url") -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit("")))
 
 
-def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 5, least_share: float = 0.1) -> DataFrame:
     """``pages`` (``page_id, url, html``) with ``text``, which an existing column gives way to.
 
-    A subtree is a template if it stands on at least ``min_pages`` pages of one host that differ in
-    their longest block, so copies of one page count once.  Pages without a host have no
+    A subtree is a template if it stands on at least ``min_pages`` pages and ``least_share`` of all pages
+    of one host.  Only pages that differ in their longest block count, so copies of one page count once.  Pages without a host have no
     templates; null and empty pages have an empty text.  Rows that share an id share the
     templates found on them.
     """
@@ -202,17 +210,23 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
             for page_id, host, page in zip(batch["page_id"], batch["host"], batch["html"]):
                 blocks, elements = parse(page)
                 longest = max((text for _, text in blocks), key=len, default="")
-                page_bit = xxhash.xxh3_64_intdigest(longest.encode("utf-8", "replace")) % 63
-                rows += [(page_id, host, digest, 1 << page_bit) for digest in template_candidates(elements)]
-            yield pd.DataFrame(rows, columns=["page_id", "host", "subtree", "page_bit"])
+                content = xxhash.xxh3_64_intdigest(longest.encode("utf-8", "replace")) >> 1
+                rows += [(page_id, host, digest, content) for digest in (WHOLE_PAGE, *template_candidates(elements))]
+            yield pd.DataFrame(rows, columns=["page_id", "host", "subtree", "content"])
 
     hosted = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long"), host_of().alias("host"), "html")
     found, _ = keep(
-        hosted.where("host != ''").mapInPandas(hashes, "page_id long, host string, subtree long, page_bit long")
+        hosted.where("host != ''").mapInPandas(hashes, "page_id long, host string, subtree long, content long")
+    )
+    counts, _ = keep(
+        found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= min_pages)
     )
-    # pages are told apart by one of 63 bits each, so a count needs no set of pages
+    hosts = counts.where(F.col("subtree") == WHOLE_PAGE).select("host", F.col("n").alias("n_pages"))
     recurring = (
-        found.groupBy("host", "subtree").agg(F.bit_or("page_bit").alias("bits")).where(F.bit_count("bits") >= min_pages)
+        counts.where(F.col("subtree") != WHOLE_PAGE)
+        .join(hosts, "host")
+        .where(F.col("n") >= least_share * F.col("n_pages"))
+        .select("host", "subtree")
     )
     on_page, _ = keep(
         found.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("__templates"))
