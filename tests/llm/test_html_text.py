@@ -51,6 +51,11 @@ def test_site_parts_around_the_article_stay():
     assert main_text("<p>Text</p><section><article class='comment'>Nice story, thanks</article></section>", set()) == "Text"
 
 
+def test_text_after_a_self_closed_image_stays():
+    page = "<p>One <svg class='icon' d=\"a>b\"/>two<svg><path/><text>no</text></svg> three</p><svg/><p>four"
+    assert main_text(page, set()) == "One two three\nfour"
+
+
 def test_recurring_subtrees_go_but_shared_paragraphs_stay(spark):
     def page(i):
         return f"<div><div><span>Join our list</span></div><p>Same line</p><p>Story {i} of the day</p></div>"

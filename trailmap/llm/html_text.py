@@ -22,6 +22,7 @@ from trailmap.sources.tables import read_table
 #: A comment, an element whose content is no text, a tag, or a declaration; each may be cut off.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
     r"|<(script|style|noscript|template|svg|iframe|object|select|textarea)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)(?:>|\Z)"
     r"|<[!?/a-z][^>]*(?:>|\Z)",
