@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import random
 import re
+from re import _parser
 
 from pyspark.sql import functions as F
 
-from trailmap.llm.license_scan import PHRASES, RULES, detect_licenses, document_licenses
+from trailmap.llm.license_scan import PHRASES, RULES, detect_licenses, document_licenses, required_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -64,3 +66,39 @@ def test_stronger_detections_suppress_what_they_contain(spark):
     df = spark.createDataFrame([(t, "old") for t in texts], "text string, detections string").withColumn("n_words", F.lit(1))
     for r in detect_licenses(df).collect():
         assert {(d.label, d.start, d.end) for d in r.detections} == texts[r.text], r
+
+
+def made(parts, rng):
+    """A text that a parsed pattern matches."""
+    out = ""
+    for op, what in parts:
+        name = str(op)
+        if name == "LITERAL":
+            out += chr(what)
+        elif name == "IN":
+            kind, value = rng.choice(what)
+            out += chr(value if str(kind) == "LITERAL" else rng.randint(*value))
+        elif name == "BRANCH":
+            out += made(rng.choice(what[1]), rng)
+        elif name == "SUBPATTERN":
+            out += made(what[3], rng)
+        else:
+            assert name == "MAX_REPEAT", name
+            out += "".join(made(what[2], rng) for _ in range(rng.randint(what[0], min(what[1], 9))))
+    return out
+
+
+def test_keywords_let_every_match_pass():
+    rng = random.Random(3)
+    for rule in RULES:
+        parts = _parser.parse(rule.pattern)
+        for _ in range(60):
+            text = made(parts, rng)
+            assert re.fullmatch(rule.pattern, text) and required_text(rule.keyword) in f" {text} ", (rule, text)
+
+
+def test_versions_joined_to_names(spark):
+    texts = {"Licensed under GPLv2": "gpl-2.0", "licensed under the GPLv3.": "gpl-3.0", "License: AGPLv3": "agpl-3.0",
+             "released under LGPLv3": "lgpl-3.0", "under the GPL2 license": "gpl-2.0"}
+    for r in detect_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert {d.label for d in r.detections} == {texts[r.text]}, r

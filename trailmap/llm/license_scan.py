@@ -63,7 +63,6 @@ LICENSES = [
     ("gpl-2.0", "gpl", "(?:gnu )?gpl ?(?:version |v)?2(?: 0)?"),
     ("gpl-3.0", "general", "(?:gnu )?general public license(?: (?:version|v))? 3(?: 0)?"),
     ("gpl-3.0", "gpl", "(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
-    ("gpl-3.0", "gplv3", "(?:gnu )?gplv3"),
     ("isc", "isc", "isc"),
     ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public license(?: (?:version|v))? 2 1"),
     ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl ?(?:version |v)?2 1"),
@@ -83,6 +82,9 @@ LICENSES = [
     ("zlib", "zlib", "(?:zlib libpng|zlib)"),
 ]
 
+#: Keywords that a version may follow without a space, as in GPLv2.
+JOINED = frozenset(["agpl", "gpl", "lgpl"])
+
 #: How a text refers to a license, strongest first: priority, strength, form.
 FORMS = [
     (5, 1.0, "spdx license identifier {}"),
@@ -146,6 +148,11 @@ def _matches(words: Column, rule: Column) -> Column:
     )
 
 
+def required_text(keyword: str) -> str:
+    """What the words of a text must contain for a rule with this keyword to match."""
+    return f" {keyword}" if keyword in JOINED else f" {keyword} "
+
+
 def _rules_by_keyword(rules: list[Rule]) -> Column:
     groups = []
     for keyword, own in groupby(sorted(rules, key=lambda r: r.keyword), key=lambda r: r.keyword):
@@ -158,7 +165,7 @@ def _rules_by_keyword(rules: list[Rule]) -> Column:
             )
             for r in own
         ]
-        groups.append(F.struct(F.lit(f" {keyword} ").alias("keyword"), F.array(*tried).alias("rules")))
+        groups.append(F.struct(F.lit(required_text(keyword)).alias("keyword"), F.array(*tried).alias("rules")))
     return F.array(*groups)
 
 
