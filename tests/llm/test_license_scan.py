@@ -77,7 +77,7 @@ def made(parts, rng):
             out += chr(what)
         elif name == "IN":
             kind, value = rng.choice(what)
-            out += chr(value if str(kind) == "LITERAL" else rng.randint(*value))
+            out += {"LITERAL": lambda: chr(value), "RANGE": lambda: chr(rng.randint(*value)), "CATEGORY": lambda: "“"}[str(kind)]()
         elif name == "BRANCH":
             out += made(rng.choice(what[1]), rng)
         elif name == "SUBPATTERN":
@@ -102,3 +102,34 @@ def test_versions_joined_to_names(spark):
              "released under LGPLv3": "lgpl-3.0", "under the GPL2 license": "gpl-2.0"}
     for r in detect_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
         assert {d.label for d in r.detections} == {texts[r.text]}, r
+
+
+def test_license_texts_headers_and_titles(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the distribution."""
+    gpl = """# you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by
+    # the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    texts = {
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction""": {"mit"},
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the “Software”), to deal with the Software without restriction""": {"ncsa"},
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""": {"isc"},
+        bsd[:160]: {"bsd"},
+        f"{bsd} THIS SOFTWARE IS PROVIDED": {"bsd-2-clause"},
+        f"{bsd} 3. Neither the name of the copyright holder": {"bsd-3-clause"},
+        gpl.format("", 2): {"gpl-2.0", "gpl"},
+        gpl.format("", 3): {"gpl-3.0", "gpl"},
+        gpl.format("Lesser ", "2.1"): {"lgpl-2.1", "gpl"},
+        "Apache License, Version 2.0": {"apache-2.0"},
+        "Apache License v2.0": {"apache-2.0"},
+        "Mozilla Public License Version 2.0": {"mpl-2.0"},
+        "see https://creativecommons.org/licenses/by-nc/4.0/": {"cc-by-nc-4.0"},
+        "an apache is a helicopter, and permission is granted": set(),
+    }
+    for r in detect_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert {d.label for d in r.detections} == texts[r.text], r

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.llm.license_signatures import BODIES, HEADERS, TITLES
 from trailmap.sources.tables import read_table
 
 #: Everything between two words: ASCII other than digits and letters.
@@ -105,9 +106,14 @@ NOTICES = [
 
 BASE = 9  # priority of the phrases; they neither suppress nor get suppressed
 
+#: Signatures, strongest first: priority, strength, signatures.
+SIGNATURES = [(7, 1.0, BODIES), (6, 0.95, HEADERS), (0, 0.6, TITLES)]
+VERSION = "(?: version)? (?:v ?)?"
+
 RULES = [
     *[Rule(label, words.split()[0], words, BASE, 0.5) for label, words in PHRASES.items()],
     *[Rule(n, word, form.format(name), p, s) for n, word, name in LICENSES for p, s, form in FORMS],
+    *[Rule(n, word, wording.replace("@", VERSION), p, s) for p, s, own in SIGNATURES for n, word, wording in own],
     *NOTICES,
 ]
 
