@@ -5,17 +5,17 @@ import random
 from trailmap.llm.decontamination import benchmark_leaks, find_contaminated, without_contaminated
 
 
-def sets(text):
+def sets(text, width=5):
     words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
 def brute_force(docs, items):
     out = set()
     for d, text in docs:
-        own = sets(text)
         for i, item in items:
             want = sets(item)
+            own = sets(text, min(5, len((item or "").split())) or 5)
             if d is not None and i is not None and want and len(want & own) >= 0.8 * len(want):
                 out.add((d, i, len(want & own), len(want)))
     return out
@@ -29,6 +29,13 @@ def test_table_equals_brute_force(spark, sf001):
     assert want and {tuple(r)[:4] for r in found.collect()} == want
 
 
+def test_short_items_inside_longer_documents(spark):
+    docs = spark.createDataFrame([(1, "we saw a Red fox there today"), (2, "a red hot fox"), (3, "red fox")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "red fox"), (8, "fox"), (9, "a red fox there")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_contaminated(docs, items).collect()}
+    assert got == {(1, 7), (1, 8), (1, 9), (2, 8), (3, 7), (3, 8)}
+
+
 def test_items_of_all_sizes_in_long_and_odd_documents(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(3000)]

@@ -3,7 +3,8 @@
 An item can only resemble a window of about its own length.  Items fall into size classes, each
 document is cut into overlapping windows for every class, and a window that shares a MinHash
 value with an item of its class makes a candidate, which the exact containment of the
-item's shingles in the whole document then confirms or rejects."""
+item's shingles in the whole document then confirms or rejects.  Items of fewer words than a
+shingle are looked up among the document's runs of their own length."""
 
 from __future__ import annotations
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.llm.batches import bound_batches
-from trailmap.llm.shingles import FixedFilter, shingles
+from trailmap.llm.shingles import WIDTH, FixedFilter, shingles, word_hashes
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
@@ -53,7 +54,9 @@ def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for item_id, text in zip(batch["item_id"], batch["text"]):
             own = np.unique(shingles(text))
-            if len(own):
+            if 0 < (n_words := len(word_hashes(text))) < WIDTH:
+                rows.append((item_id, -n_words, _signed(own), _signed(own)))
+            elif n_words:
                 in_class = size_class(len(own))
                 rows.append((item_id, in_class, _signed(own), _signed(signature_keys(own, in_class)[0])))
         yield pd.DataFrame(rows, columns=["item_id", "size_class", "own", "keys"])
@@ -72,8 +75,8 @@ def find_contaminated(docs: DataFrame, items: DataFrame, least_share: float = 0.
     """``(doc_id, item_id, shared, item_shingles, containment)`` for every item of which at
     least ``least_share`` of the five-word shingles stand in a document.
 
-    Items (``item_id, text``) without words match nothing, and an item of fewer than five words
-    matches only a document that has no other words.  Rows with a null id take no part; repeated rows
+    Items (``item_id, text``) without words match nothing; an item of fewer than five words is one shingle
+    of its own length.  Rows with a null id take no part; repeated rows
     give one result.
     """
     keep = Materializer(docs.sparkSession, "decontamination")
@@ -81,7 +84,9 @@ def find_contaminated(docs: DataFrame, items: DataFrame, least_share: float = 0.
     wanted, _ = keep(
         items.where("item_id is not null").select(F.col("item_id").cast("long"), "text").mapInPandas(_item_rows, item_schema)
     )
-    classes = sorted(r[0] for r in wanted.select("size_class").distinct().collect())
+    # a class below zero holds the items of so many words, which are too short for a shingle
+    found_classes = sorted(r[0] for r in wanted.select("size_class").distinct().collect())
+    classes, short = [c for c in found_classes if c >= 0], [-c for c in found_classes if c < 0]
     any_own, any_key = FixedFilter(), FixedFilter()
     for part in wanted.select("own", "keys").mapInPandas(_filters, "own binary, keys binary").toLocalIterator():
         any_own.bits |= np.frombuffer(part["own"], np.uint8)
@@ -95,10 +100,13 @@ def find_contaminated(docs: DataFrame, items: DataFrame, least_share: float = 0.
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 own = shingles(text)
                 hits = np.unique(own[some_own.may_hold(own)])
+                brief = [np.unique(shingles(text, n)) for n in short]
+                found = [b[some_own.may_hold(b)] for b in brief]
+                hits = np.unique(np.concatenate([hits, *found]))
                 if not len(hits):
                     continue  # no item has a shingle of this document
                 keys = [np.unique(signature_keys(own, c)) for c in classes]
-                found = [k[some_key.may_hold(k)] for k in keys]
+                found += [k[some_key.may_hold(k)] for k in keys]
                 if sum(map(len, found)):
                     rows.append((doc_id, _signed(hits), _signed(np.concatenate(found))))
             yield pd.DataFrame(rows, columns=["doc_id", "hits", "keys"])

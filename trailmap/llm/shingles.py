@@ -17,11 +17,11 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """The hash of every run of five words, in text order; a shorter text is one run, and a text
+def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
+    """The hash of every run of ``width`` words, in text order; a shorter text is one run, and a text
     without words has none."""
     words = word_hashes(text)
-    width = min(WIDTH, len(words))
+    width = min(width, len(words))
     out = np.full(len(words) - width + 1 if width else 0, width, np.uint64)
     for i in range(width):
         out = (out ^ words[i : i + len(out)]) * ODD
