@@ -34,3 +34,12 @@ def test_odd_texts(spark):
 def test_blocks_join_up():
     whole = "abcdefg " * 200_000
     assert sum(map(len, grams(whole))) == len(whole.strip()) + 2 - 3
+
+
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    candidates = spark.range(3000).selectExpr("concat('zzz qqq xxx ', id) as text")
+    hot = candidates.orderBy(F.expr("pmod(xxhash64(text), 1 << 20)")).first()[0]
+    rows = [(f"the river runs below the old bridge {i}", "en") for i in range(300)]
+    copies = spark.range(20_000).select(F.lit(hot).alias("text"), F.lit("en").alias("lang"))
+    model = fit_language_filter(spark.createDataFrame(rows, "text string, lang string").union(copies), rows_per_language=100)
+    assert model.predict("the old bridge")[1] > 0.8

@@ -100,19 +100,20 @@ def fit_language_filter(
 ) -> LanguageFilter | None:
     """Learns the filter from ``text`` and ``lang``; None if no row has both.
 
-    It fits on a bounded sample: about ``rows_per_language`` rows of each language, chosen by a
-    hash of their text.  A language contains an n-gram that occurs in at least ``least_share``
+    It fits on a bounded sample: about ``rows_per_language`` different texts of each language, chosen by
+    their hash.  A language contains an n-gram that occurs in at least ``least_share``
     of its texts and at least ``rivalry`` times as often as in the language where it is most common,
     so foreign passages and wrong labels do not blur the languages.  The n-grams kept are
     limited by the sample, and so is the filter.
     """
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("texts")).collect()
+    sizes = {r["lang"]: r["n"] for r in counted}
     if not sizes:
         return None
     languages = sorted(sizes)
-    keep_one_in = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, max(1.0, n / rows_per_language))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * keep_one_in[F.col("lang")] < (1 << 20))
+    keep_one_in = F.create_map(*[F.lit(x) for r in counted for x in (r["lang"], max(1.0, r["texts"] / rows_per_language))])
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * keep_one_in[F.col("lang")] < (1 << 20)).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -115,13 +115,15 @@ class ToxicityModel:
 def fit_toxicity(labelled: DataFrame, max_rows: int = 12_000, max_terms: int = 800) -> ToxicityModel:
     """Learns from ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
 
-    It fits on a bounded sample of about ``max_rows`` rows, chosen by a hash of their text.  Voters are
+    It fits on all rows, or if they are over ``max_rows``, on about so many different texts, chosen by their hash.  Voters are
     the up to ``max_terms`` terms most tied to toxic texts.  Without a toxic row, or without any such term,
     every text scores the toxic share of the sample (0 without rows).
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
-    part = max_rows / max(max_rows, rows.count())
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20))
+    n_all, n_texts = rows.agg(F.count("*"), F.approx_count_distinct("text")).first()
+    part = max_rows / max(max_rows, n_texts)
+    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20)).distinct()
+    sample = picked if n_all > max_rows else rows
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
