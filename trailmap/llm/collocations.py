@@ -32,28 +32,34 @@ BLOCK = 8 << 20
 COUNTS = "lang string, words int, phrase binary, n long"
 
 
+#: The phrase filter has a bit for so many bytes of text, within these powers of two.
+FILTER_BYTES, FILTER_BITS = 64, (16, 26)
+
+
 class PhraseFilter(FixedFilter):
-    """The phrases that have reached the threshold; of fixed size, so it may go to every task.
+    """The phrases that have reached the threshold, in ``2 ** bits`` bits; all filters of a run are of one size.
 
     A phrase taken for a frequent one by mistake only makes longer ones be counted in vain."""
 
-    BITS = 26
+    def __init__(self, bits: int):
+        self.BITS = bits
+        super().__init__()
 
     @classmethod
-    def of(cls, phrases: DataFrame) -> PhraseFilter:
+    def of(cls, phrases: DataFrame, size: int) -> PhraseFilter:
         """From ``lang`` and ``phrase``; what reaches the driver is limited by the filter's size."""
 
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist())
                 hashes = np.array([_phrase_hash(lang, phrase) for lang, phrase in rows], np.uint64)
-                at = np.concatenate([(byte << 3) + np.log2(bit).astype(np.int64) for byte, bit in cls()._places(hashes)])
+                at = np.concatenate([(byte << 3) + np.log2(bit).astype(np.int64) for byte, bit in cls(size)._places(hashes)])
                 bits = np.uint64(1) << (at & 63).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array(bits.view(np.int64))], ["slot", "bits"])
 
         found = phrases.select("lang", "phrase").mapInArrow(places, "slot long, bits long")
         rows = found.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas()
-        own = cls()
+        own = cls(size)
         own.bits.view(np.int64)[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
         return own
 
@@ -171,7 +177,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = 3) -> Data
     dealt.write.partitionBy("shard").parquet(path)
     stored = spark.read.schema("lang string, text binary, shard int").parquet(path)
 
-    reached = [PhraseFilter()]  # at the start of each scan
+    n_bytes = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = min(max((n_bytes // FILTER_BYTES).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+    reached = [PhraseFilter(size)]  # at the start of each scan
     totals = spark.createDataFrame([], f"{COUNTS}, since int")
     # ends when a whole cycle has made no further phrase frequent: then nothing is left to count
     while len(reached) <= shards or (reached[-1].bits != reached[-1 - shards].bits).any():
@@ -182,7 +190,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = 3) -> Data
         summed = added.agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         # a phrase that has seen every shard and stayed rare is dropped
         totals, _ = keep(summed.where((F.col("n") >= least) | (F.col("since") + shards - 1 > scan)))
-        reached.append(PhraseFilter.of(totals.where((F.col("n") >= least) & F.col("words").between(1, LONGEST - 1))))
+        reached.append(PhraseFilter.of(totals.where((F.col("n") >= least) & F.col("words").between(1, LONGEST - 1)), size))
     return totals.where(F.col("n") >= least).select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
 
 

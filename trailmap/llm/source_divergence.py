@@ -24,7 +24,7 @@ _TERMS = bytes(c | 32 if chr(c).isalpha() and c < 128 else c if c > 127 else 32
 
 #: Counted terms that a task holds before it hands them to Spark, and counts compared in one task.
 HELD_TERMS = 200_000
-TASK_COUNTS = 1 << 19
+TASK_COUNTS = 1 << 16
 #: Sources compared with each other in one task, and parts that a language's rows are spread over for a join.
 TASK_SOURCES = 512
 SPREAD = 256
