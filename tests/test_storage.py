@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import Window
@@ -152,12 +153,13 @@ def test_slices_of_two_languages_and_emptied_slices(spark, sf0001, tmp_path):
 
 def test_stopped_by_month_run_redoes_only_unfinished_slices(spark, sf0001, tmp_path, monkeypatch):
     out = str(tmp_path / "months")
-    write, built = graph_jobs.replace_slices, []
+    write, built, one_by_one = graph_jobs.replace_slices, [], threading.Lock()
 
     def stops_at_third(df, *args):
-        if len(built) == 2:
-            raise RuntimeError("stopped")
-        built.append(1)
+        with one_by_one:
+            if len(built) == 2:
+                raise RuntimeError("stopped")
+            built.append(1)
         return write(df, *args)
 
     monkeypatch.setattr(graph_jobs, "replace_slices", stops_at_third)

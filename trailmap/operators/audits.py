@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmap.operators.dimensions import prepare_redirects
-from trailmap.site import ARTICLE_NAMESPACE, LINK
+from trailmap.operators.pairs import spread_title_key
+from trailmap.site import ARTICLE_NAMESPACE, LINK, SOURCE_TITLES
+from trailmap.sources.tsv import BREAKS_LINE
 
 
 def key_uniqueness(page: DataFrame, redirect: DataFrame) -> DataFrame:
@@ -165,3 +167,45 @@ def lookup_redirect(prepared: DataFrame, title: str, namespace: int = ARTICLE_NA
     return prepared.where(
         (F.col("rd_from_page_namespace") == namespace) & (F.col("rd_from_page_title") == title)
     ).select("rd_from_page_id", "rd_to_page_id", "rd_to_page_namespace", "rd_to_page_title")
+
+
+#: Namespace prefixes that no title of a graph may carry.
+LEAKING_PREFIXES = ("Talk:", "User:")
+
+
+def slice_checks(graphs: DataFrame, page: DataFrame) -> DataFrame:
+    """Per ``(lang, month)`` of ``graphs``: its pairs and requests, and the rows that break one of three rules.
+
+    ``redirect_leaks``: an end is titled like a redirect; ``namespace_leaks``: the target carries a
+    namespace prefix; ``broken_titles``: an end holds a character that breaks a line of text.  A row counts once
+    per rule.  Source pages stand at a third of all rows, so those rows take part in the join with salted keys and meet
+    the few redirects titled like a source page in a broadcast of at most five titles per language.
+    """
+    redirects = (
+        page.where((F.col("page_namespace") == ARTICLE_NAMESPACE) & F.col("page_is_redirect"))
+        .select("lang", F.col("page_title").alias("title"))
+        .distinct()
+    )
+    from_source = F.col("prev").isin(*SOURCE_TITLES)
+    like_source = redirects.where(F.col("title").isin(*SOURCE_TITLES))
+    ends = (
+        graphs.withColumn("_prev", spread_title_key(F.col("prev"), from_source, F.col("curr")))
+        .join(redirects.select("lang", F.col("title").alias("_prev"), F.lit(1).alias("_article")), ["lang", "_prev"], "left")
+        .join(redirects.select("lang", F.col("title").alias("curr"), F.lit(1).alias("_target")), ["lang", "curr"], "left")
+        .join(
+            F.broadcast(like_source.select("lang", F.col("title").alias("prev"), F.lit(1).alias("_source"))),
+            ["lang", "prev"],
+            "left",
+        )
+    )
+    prefixed = F.lit(False)
+    for prefix in LEAKING_PREFIXES:
+        prefixed = prefixed | F.col("curr").contains(prefix)
+    breaks = F.col("prev").rlike(BREAKS_LINE) | F.col("curr").rlike(BREAKS_LINE)
+    return ends.groupBy("lang", "month").agg(
+        F.count("*").alias("n_pairs"),
+        F.sum("n").alias("n_requests"),
+        F.count(F.coalesce("_article", "_target", "_source")).alias("redirect_leaks"),
+        F.count_if(prefixed).alias("namespace_leaks"),
+        F.count_if(breaks).alias("broken_titles"),
+    )

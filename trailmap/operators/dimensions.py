@@ -101,6 +101,32 @@ def prepare_pagelinks(pagelinks: DataFrame, page: DataFrame) -> DataFrame:
     )
 
 
+def split_edges(edges: DataFrame, page: DataFrame, prefix: str) -> DataFrame:
+    """Redirects (``prefix`` 'rd') or links ('pl') with both ends attached as far as they exist, and why not.
+
+    The columns are those of :func:`prepare_redirects` or :func:`prepare_pagelinks`, and ``reason``: null where both ends are pages, and then
+    the row is one of theirs; ``no_source`` where the source id is no page; else ``no_target`` where the target title is none.
+    One pass gives the prepared rows and those to set aside.
+    """
+    source, target = f"{prefix}_from_", f"{prefix}_to_"
+    named = edges.select(
+        "lang",
+        F.col(f"{prefix}_from").alias(source + "page_id"),
+        F.col(f"{prefix}_namespace").alias(target + "page_namespace"),
+        F.col(f"{prefix}_title").alias(target + "page_title"),
+    )
+    sources = _prefixed(page, source).withColumn("_source", F.lit(True))
+    joined = named.join(sources, ["lang", source + "page_id"], "left").join(
+        _prefixed(page, target).where(F.col(target + "page_id").isNotNull()),
+        ["lang", target + "page_namespace", target + "page_title"],
+        "left",
+    )
+    reason = F.when(F.col("_source").isNull(), "no_source").when(F.col(target + "page_id").isNull(), "no_target")
+    return joined.select(
+        "lang", *[source + c for c in PAGE_COLUMNS], *[target + c for c in PAGE_COLUMNS], reason.alias("reason")
+    )
+
+
 def redirect_targets(redirect: DataFrame, page: DataFrame) -> DataFrame:
     """``(lang, rd_from, rd_to)``: each redirect whose target page exists, by target id.
 

@@ -48,7 +48,7 @@ def _ns0(nodes: DataFrame, *cols: str) -> DataFrame:
 HOT_KEY_SALT = 1024
 
 
-def _spread_title_key(title: Column, hot: Column, spread_by: Column) -> Column:
+def spread_title_key(title: Column, hot: Column, spread_by: Column) -> Column:
     """``title``, except for hot rows: a salted key that matches no title.
 
     A source title would send a large share of all rows to one task of a shuffle join.
@@ -77,7 +77,7 @@ def map_prev_titles(pairs: DataFrame, nodes: DataFrame, keep: Sequence[str]) ->
        five source pages and at most one article per (language, namespace-0 title) for five
        fixed titles, so it stays tiny however large the page table grows;
     2. a shuffle left join maps every other title to its articles; source-titled rows take
-       part with a salted key that matches nothing (see :func:`_spread_title_key`).
+       part with a salted key that matches nothing (see :func:`spread_title_key`).
     """
     ns0 = _ns0(nodes, "page_title", "page_id")
     hot_map = ns0.where(F.col("page_title").isin(*SOURCE_TITLES)).select(
@@ -85,7 +85,7 @@ def map_prev_titles(pairs: DataFrame, nodes: DataFrame, keep: Sequence[str]) ->
     )
     is_hot = F.col("prev").isin(*SOURCE_TITLES)
     with_hot = pairs.join(F.broadcast(hot_map), [*DIM_KEYS, "prev"], "left").withColumn(
-        "_prev_key", _spread_title_key(F.col("prev"), is_hot, F.col("curr"))
+        "_prev_key", spread_title_key(F.col("prev"), is_hot, F.col("curr"))
     )
     articles_ns0 = ns0.where(F.col("page_id") >= 0).select(
         *DIM_KEYS, F.col("page_title").alias("_prev_key"), F.col("page_id").alias("article_id")

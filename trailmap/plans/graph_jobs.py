@@ -36,6 +36,7 @@ from trailmap.sources.storage import (
     read_slices,
     replace_slices,
     run_id,
+    side_by_side,
     work_dir,
 )
 from trailmap.sources.tables import (
@@ -113,8 +114,8 @@ def navigation_graphs_by_month(
     those that are now empty; ``slices`` restricts a run to some
     ``(lang, 'YYYY-MM')`` slices, e.g. to redo only those.  Returns the stored slices.
 
-    The pairs of all slices are counted and stored first; then the months of one language after
-    another are built from them and committed together.  ``run`` names a run (say, by the scheduler's
+    The pairs of all slices are counted and stored first; then the languages are built from them side by
+    side, and the months of each are committed together.  ``run`` names a run (say, by the scheduler's
     id of it): started again under its name after a stop, it neither counts
     the log nor builds a committed slice again.  Without ``out_dir`` the slices go to a fresh folder below ``spark.checkpoint.dir``.
     """
@@ -137,11 +138,14 @@ def navigation_graphs_by_month(
     for lang, month in slices or ():
         scope = scope | ((F.col("lang") == lang) & (F.col("month") == month))
     langs = {r.lang for r in sites.where(F.col("project_class") == "encyclopedia").select("lang").distinct().collect()}
-    for lang in sorted(langs & {lang for lang, _ in slices} if slices else langs):
+
+    def build(lang: str) -> None:
         if not is_published(spark, f"{progress}/finished/{lang}"):
             graphs = graphs_of_pairs(pairs.where(F.col("lang") == lang), inputs.for_lang(lang), min_count)
             replace_slices(graphs, path, ["lang", "month"], scope & (F.col("lang") == lang))
             publish_version(spark.createDataFrame([(lang,)], "lang string"), f"{progress}/finished/{lang}")
+
+    side_by_side(spark, build, sorted(langs & {lang for lang, _ in slices} if slices else langs))
     return read_slices(spark, path, GRAPH_SLICES, ["lang", "month"], scope).select(
         "lang", "month", "prev", "curr", "type", "n"
     )

@@ -18,7 +18,7 @@ slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -159,16 +159,21 @@ def month_label() -> F.Column:
     return F.format_string("%04d-%02d", F.col("year"), F.col("month"))
 
 
-def monthly_pairs(
-    requests: DataFrame, sites: DataFrame, project_class: str = "encyclopedia", article_path: str = "/wiki/"
+def counted_pairs(
+    requests: DataFrame,
+    sites: DataFrame,
+    periods: Mapping[str, F.Column],
+    project_class: str = "encyclopedia",
+    article_path: str = "/wiki/",
 ) -> DataFrame:
-    """``(lang, month, prev, curr, n)``: title pair counts of every site and calendar month, from one scan.
+    """``(lang, *periods, prev, curr, n)``: title pair counts of every site and period, from one scan; ``periods``
+    names columns over the request's.
 
     ``sites`` is the site table (``lang``, ``project_class``, ``desktop_host``,
     ``mobile_host``): one row per wiki, a small configuration table that does not grow with
     traffic, so it is broadcast to attach each page view's own hosts.
     """
-    keys = ("lang", "month")
+    keys = ("lang", *periods)
     site_hosts = sites.where(F.col("project_class") == project_class).select(
         F.col("lang").alias("site_lang"), "desktop_host", "mobile_host"
     )
@@ -176,7 +181,7 @@ def monthly_pairs(
         requests.where(pageview_condition(project_class, None))
         .select(
             F.col("normalized_host.project").alias("lang"),
-            month_label().alias("month"),
+            *[period.alias(name) for name, period in periods.items()],
             "referer",
             "referer_class",
             F.try_element_at("pageview_info", F.lit("page_title")).alias("page_title"),
@@ -189,6 +194,11 @@ def monthly_pairs(
     return count_pairs(transitions, keys)
 
 
+def monthly_pairs(requests: DataFrame, sites: DataFrame) -> DataFrame:
+    """``(lang, month, prev, curr, n)``: title pair counts of every encyclopedia and calendar month."""
+    return counted_pairs(requests, sites, {"month": month_label()})
+
+
 def graphs_of_pairs(pairs: DataFrame, inputs: GraphInputs, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """One graph per (language, calendar month) of counted title pairs: ``(lang, month, prev, curr, type, n)``."""
     keys = ("lang", "month")

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
@@ -23,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.util import inheritable_thread_target
 
 COMMIT_LOG = "_commits"
 
@@ -42,6 +44,14 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 8) -> list:
+    """``work`` of every item, as Spark jobs that run at the same time, so that small ones do not leave the
+    cluster idle.  All items are tried; then the first failure, if any, is raised."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in started]
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
     (
@@ -58,22 +68,24 @@ def replace_slices(df: DataFrame, path: str, slice_cols: Sequence[str], scope: C
     what is stored there now.
 
     Dynamic partition overwrite leaves slices alone that ``df`` no longer has.  They are known by their
-    unchanged files, and a single row without values then takes their place.  An empty ``df``
+    unchanged first file, and a single row without values then takes their place.  An empty ``df``
     leaves an empty table."""
     spark = df.sparkSession
 
-    def files() -> dict[str, tuple]:
+    def first_files() -> set[tuple]:
+        """A slice and the name of its first file, for each slice stored within ``scope``."""
         stored = spark.read.schema(df.schema).parquet(path).where(scope)
-        return {r[0]: tuple(r)[1:] for r in stored.select("_metadata.file_path", *slice_cols).distinct().collect()}
+        files = stored.select(*slice_cols, F.col("_metadata.file_path").alias("_file"))
+        return {tuple(r) for r in files.groupBy(*slice_cols).agg(F.min("_file")).collect()}
 
     try:
-        before = files()
+        before = first_files()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        before = {}
+        before = set()
     replace_partitions(df, path, slice_cols)
-    if before and (stale := {own for file, own in files().items() if file in before}):
+    if before and (stale := {own[:-1] for own in before & first_files()}):
         emptied = spark.createDataFrame(sorted(stale), df.select(*slice_cols).schema)
         replace_partitions(df.limit(0).unionByName(emptied, allowMissingColumns=True), path, slice_cols)
     return read_slices(spark, path, df.schema, slice_cols, scope)
@@ -96,17 +108,33 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_cols: S
     writer.saveAsTable(name)
 
 
-def publish_version(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> str:
-    """Writes ``df`` as a new version of the table at ``path`` and commits it; returns the version."""
-    spark = df.sparkSession
-    version = run_id()
-    writer = df.write.mode("errorifexists")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(f"{path}/v={version}")
+def _commit(spark: SparkSession, path: str, version: str) -> None:
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").json(
         f"{path}/{COMMIT_LOG}"
     )
+
+
+def publish_version(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> str:
+    """Writes ``df`` as a new version of the table at ``path`` and commits it; returns the version."""
+    version = run_id()
+    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(f"{path}/v={version}")
+    _commit(df.sparkSession, path, version)
+    return version
+
+
+def publish_together(
+    spark: SparkSession, tables: Mapping[str, DataFrame], path: str, partition_cols: Sequence[str] = ()
+) -> str:
+    """Writes several tables as one new version at ``path``: readers get all of them from one run, or none.
+
+    :func:`read_published` reads one of them by its name."""
+    version = run_id()
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").partitionBy(*partition_cols).parquet(f"{path}/v={version}/{name}")
+
+    side_by_side(spark, write, tables)
+    _commit(spark, path, version)
     return version
 
 
@@ -129,11 +157,19 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def read_published(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """The newest committed version of the table at ``path``; a partitioned table without rows needs
-    its ``schema``."""
+def read_published(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, table: str | None = None
+) -> DataFrame:
+    """The newest committed version of the table at ``path``, or of one ``table`` of several that were published
+    together; a partitioned table without rows needs its ``schema``."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{path}/v={latest_version(spark, path)}")
+    return reader.parquet("/".join([path, f"v={latest_version(spark, path)}", *([table] if table else [])]))
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written ``path`` to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 class Materializer:
