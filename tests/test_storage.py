@@ -129,7 +129,7 @@ def test_save_table_replaces_a_catalog_table(spark):
 
     first = spark.createDataFrame([("a", "b", "other", 11)], "prev string, curr string, type string, n bigint")
     second = spark.createDataFrame([("c", "d", "link", 12)], first.schema)
-    save_table(first, "saved_graph_for_test")
+    assert save_table(first, "saved_graph_for_test", 2, ["prev"]).count() == 1
     save_table(second, "saved_graph_for_test")
     assert [tuple(r) for r in spark.table("saved_graph_for_test").collect()] == [("c", "d", "link", 12)]
     spark.sql("DROP TABLE saved_graph_for_test")

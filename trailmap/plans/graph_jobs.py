@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.operators import audits, reports
@@ -49,6 +49,7 @@ from trailmap.sources.tables import (
     as_date,
     read_table,
 )
+from trailmap.sources.tsv import GRAPH_SCHEMA
 
 GRAPH_SLICES = "lang string, month string, prev string, curr string, type string, n bigint"
 
@@ -84,9 +85,14 @@ def navigation_graph(
     stop: DateLike = None,
     min_count: int = DEFAULT_MIN_COUNT,
     out_dir: str | None = None,
+    links: DataFrame | None = None,
+    totals: dict[str, tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Builds and stores one language's navigation graph; returns the stored graph.
 
+    ``links`` are prepared ones (:func:`trailmap.plans.dimension_jobs.store_links`).  ``totals`` is filled with the rows
+    and requests of each stage of this very build: title pairs, resolved id pairs, frequent pairs, and the graph.
+
     The table is partitioned by ``lang`` and ``period`` (the date range).  The graph for this
     language and range is replaced as a whole at job commit, also by an empty one, whatever its
     ``min_count``; other graphs stay, and a rerun after a stop stores the same rows.
@@ -94,10 +100,22 @@ def navigation_graph(
     """
     path = out_dir or work_dir(spark, "navigation_graph", run_id())
     period = f"{as_date(start) or 'all'}_{as_date(stop) or 'all'}"
-    graph = built_graph(spark, base_dir, lang, start, stop, min_count)
+    observed: dict[str, Observation] = {}
+
+    def watch(stage: str, df: DataFrame) -> DataFrame:
+        if totals is None:
+            return df
+        observed[stage] = Observation(stage)
+        requests = F.coalesce(F.sum("n"), F.lit(0)).alias("requests")
+        return df.observe(observed[stage], F.count(F.lit(1)).alias("rows"), requests)
+
+    graph = build_graph(load_inputs(spark, base_dir), Site(lang), start, stop, min_count, links=links, watch=watch)
     keyed = graph.withColumn("lang", F.lit(lang)).withColumn("period", F.lit(period))
     scope = (F.col("lang") == lang) & (F.col("period") == period)
-    return replace_slices(keyed, path, ["lang", "period"], scope).select("prev", "curr", "type", "n")
+    stored = replace_slices(keyed, path, ["lang", "period"], scope).select("prev", "curr", "type", "n")
+    if totals is not None:
+        totals.update({stage: (o.get["rows"], o.get["requests"]) for stage, o in observed.items()})
+    return stored
 
 
 def navigation_graphs_by_month(
@@ -240,11 +258,37 @@ def namespace_leaks(
     return reports.namespace_leaks(built_graph(spark, base_dir, lang, start, stop, min_count), pattern)
 
 
+def store_for_lookups(graph: DataFrame, path: str, files: int = 64) -> None:
+    """Keeps a graph in ``files`` files (or fewer) sorted by ``prev``, with a Bloom filter over ``curr``, so that a lookup
+    skips those that cannot hold its title."""
+    keep, _ = Materializer(graph.sparkSession, "lookups")(graph)  # its range is sampled, then it is sorted
+    in_order = keep.repartitionByRange(files, "prev", "curr").sortWithinPartitions("prev", "curr")
+    publish_version(in_order, path, options={"parquet.bloom.filter.enabled#curr": "true"})
+
+
 def graph_pair_lookup(
-    spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT, prev=None, curr=None
+    spark,
+    base_dir,
+    lang="en",
+    start=None,
+    stop=None,
+    min_count=DEFAULT_MIN_COUNT,
+    prev: str | None = None,
+    curr: str | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
-    """Graph rows by referring title, target title, or both."""
-    return reports.lookup_pairs(built_graph(spark, base_dir, lang, start, stop, min_count), prev, curr)
+    """Graph rows by referring title, target title, or both.
+
+    With ``stored``, a folder for graphs kept for lookups, only the first lookup in a graph builds it; later ones read neither the log
+    nor the files that cannot hold the titles.  A graph is known by its language, dates and threshold: choose a
+    new folder when the tables change."""
+    graph = built_graph(spark, base_dir, lang, start, stop, min_count)
+    if stored:
+        path = f"{stored}/{lang}/{as_date(start) or 'all'}_{as_date(stop) or 'all'}/above-{min_count}"
+        if not is_published(spark, path):
+            store_for_lookups(graph, path)
+        graph = read_published(spark, path, GRAPH_SCHEMA)
+    return reports.lookup_pairs(graph, prev, curr)
 
 
 def top_sources_per_article(spark, base_dir, lang="en", start=None, stop=None, min_count=DEFAULT_MIN_COUNT, k=5) -> DataFrame:

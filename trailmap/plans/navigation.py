@@ -98,21 +98,26 @@ def build_graph(
     stop: DateLike = None,
     min_count: int = DEFAULT_MIN_COUNT,
     label_links: bool = True,
+    links: DataFrame | None = None,
+    watch: Callable[[str, DataFrame], DataFrame] = lambda stage, df: df,
 ) -> DataFrame:
     """The navigation graph of ``site`` over ``[start, stop]``: ``(prev, curr, type, n)``.
 
     Every ``n > min_count``; ``type`` is 'external' exactly when ``prev`` is a source page,
     else 'link' or 'other'.  Reports that need no such difference leave out ``label_links``: then both
-    are 'other', and the link table, the largest dimension, is not read.  Titles are exact.
+    are 'other', and the link table, the largest dimension, is not read.  ``links`` takes its place by prepared
+    ones, such as :func:`trailmap.plans.dimension_jobs.store_links` keeps.  ``watch`` sees every stage by its name and may observe it.
+    Titles are exact.
     """
     dims = inputs.for_lang(site.lang)
-    pairs = site_pairs(inputs.requests, site, start, stop)
+    pairs = watch("pairs", site_pairs(inputs.requests, site, start, stop))
     nodes = graph_nodes(dims.page)
-    resolved = titles_to_resolved_ids(pairs, nodes, title_targets(dims.page, dims.redirect), KEYS)
-    frequent = merge_frequent(resolved, min_count, KEYS)
-    links = link_edges(dims.pagelinks, dims.page, dims.redirect) if label_links else None
+    resolved = watch("resolved", titles_to_resolved_ids(pairs, nodes, title_targets(dims.page, dims.redirect), KEYS))
+    frequent = watch("frequent", merge_frequent(resolved, min_count, KEYS))
+    if links is None and label_links:
+        links = link_edges(dims.pagelinks, dims.page, dims.redirect)
     labelled = label_link_types(frequent, links, KEYS)
-    return ids_to_titles(labelled, dims.page, KEYS).select("prev", "curr", "type", "n")
+    return watch("graph", ids_to_titles(labelled, dims.page, KEYS).select("prev", "curr", "type", "n"))
 
 
 STAGE_NAMES = ("transitions", "pairs", "id_pairs", "resolved", "frequent", "labelled", "graph")

@@ -100,12 +100,18 @@ def read_slices(
     return stored.where(scope & valued)
 
 
-def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_cols: Sequence[str] = ()) -> None:
-    """Replaces the catalog table ``name`` with ``df`` (e.g. a stage kept for inspection)."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
+def save_table(df: DataFrame, name: str, buckets: int = 0, by: Sequence[str] = ()) -> DataFrame:
+    """Replaces the catalog table ``name`` with ``df`` and returns it.
+
+    With ``buckets``, rows are dealt into so many files by a hash of the columns ``by`` and sorted by them.  Joins on
+    those columns then read the table as it lies, without shuffling it; ``buckets`` should be the
+    number of shuffle partitions of the jobs that use it."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if buckets:
+        df = df.repartition(buckets, *by)  # one file a bucket
+        writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, *by).sortBy(*by)
     writer.saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def _commit(spark: SparkSession, path: str, version: str) -> None:
@@ -114,10 +120,13 @@ def _commit(spark: SparkSession, path: str, version: str) -> None:
     )
 
 
-def publish_version(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> str:
-    """Writes ``df`` as a new version of the table at ``path`` and commits it; returns the version."""
+def publish_version(
+    df: DataFrame, path: str, partition_cols: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> str:
+    """Writes ``df`` as a new version of the table at ``path``, with the writer's ``options``, and commits it;
+    returns the version."""
     version = run_id()
-    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(f"{path}/v={version}")
+    df.write.mode("errorifexists").options(**(options or {})).partitionBy(*partition_cols).parquet(f"{path}/v={version}")
     _commit(df.sparkSession, path, version)
     return version
 
