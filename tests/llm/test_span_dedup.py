@@ -1,19 +1,22 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
-from trailmap.llm.span_dedup import documents_without_repeats, remove_repeated_spans, runs, word_ends
+from trailmap.llm.span_dedup import documents_without_repeats, remove_repeated_spans
 
 
-def brute_force(docs):
+def repeats(docs, size):
+    """For each document, where a run of ``size`` words starts that also starts earlier."""
     seen, out = set(), {}
     for doc_id, text in sorted(docs):
-        ends, gone = word_ends(text or ""), set()
-        for run, first, until in zip(*runs(text)):
+        words = (text or "").lower().split()
+        found = out[doc_id] = set()
+        for i in range(len(words) - size + 1):
+            run = tuple(words[i : i + size])
             if run in seen:
-                gone |= set(range(first, until))
+                found.add(i)
             seen.add(run)
-        out[doc_id] = text and "".join(text[a:b] for i, (a, b) in enumerate(zip([0, *ends], ends)) if i not in gone)
     return out
 
 
@@ -34,11 +37,29 @@ def test_passages_inside_sentences_go(spark):
         assert len(got[2 * i + 1] & own) <= 30
 
 
-def test_table_equals_one_pass_in_order(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
-    rows = documents_without_repeats(spark, sf001).collect()
-    assert {r.doc_id: r.text for r in rows} == brute_force(docs) and len(rows) == len(docs)
-    assert sum(r.n_removed > 0 for r in rows) > 10
+def test_table_loses_long_repeats_and_nothing_else(spark, sf0001):
+    docs = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
+    rows = {r.doc_id: r for r in documents_without_repeats(spark, sf0001).collect()}
+    assert rows.keys() == dict(docs).keys() and sum(r.n_removed > 0 for r in rows.values()) > 10
+    short, long = repeats(docs, 20), repeats(docs, 50)
+    briefly = Counter(tuple((text or "").lower().split()) for _, text in docs)
+    for doc_id, text in docs:
+        words, left = (text or "").split(), (rows[doc_id].text or "").split()
+        may_go = {i + n for i in short[doc_id] for n in range(20)}
+        must_go = {i + n for i in long[doc_id] for n in range(15, 35)}
+        if len(words) < 20:
+            assert left == words or (not left and briefly[tuple(text.lower().split())] > 1)
+            continue
+        must_stay = [w for i, w in enumerate(words) if i not in may_go]
+        assert len(left) <= len(words) - len(must_go)
+        rest = iter(left)
+        assert all(w in rest for w in must_stay), doc_id  # in this order
+
+
+def test_short_copies_of_several_sentences_go(spark):
+    docs = [(1, "One here. Two there."), (2, "one here.  Two there."), (3, "One here."), (4, "One here."), (5, "Hi. Ho. One here.")]
+    got = {r.doc_id: r.text for r in remove_repeated_spans(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == dict(docs) | {2: ""}
 
 
 def test_passages_go_and_the_rest_stays(spark):

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm.batches import bound_batches
+from trailmap.llm.batches import bound_batches, give_back
 from trailmap.llm.shingles import WIDTH, FixedFilter, shingles, word_hashes
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
@@ -110,6 +110,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame, least_share: float = 0.
                 if sum(map(len, found)):
                     rows.append((doc_id, _signed(hits), _signed(np.concatenate(found))))
             yield pd.DataFrame(rows, columns=["doc_id", "hits", "keys"])
+        give_back()
 
     bound_batches(docs.sparkSession)
     candidates, _ = keep(

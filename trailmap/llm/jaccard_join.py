@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm.batches import bound_batches
+from trailmap.llm.batches import bound_batches, give_back
 from trailmap.llm.shingles import shingles
 from trailmap.operators.components import component_labels
 from trailmap.sources.storage import Materializer
@@ -84,6 +84,8 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
             yield from _dealt((hashes // width).astype(np.int64), ids, unsized, owner, hashes, unknown)
             # only here has a document its size; this also lists those that share nothing
             yield _packed(ids[0] % fragments, ids, sizes, np.zeros(len(ids)), none, none)
+            del batch, sets, hashes, owner, unknown
+        give_back()
 
     def count(fragment: pd.DataFrame) -> pd.DataFrame:
         ids, sizes, lengths, hashes, _ = _unpacked(fragment)
@@ -93,6 +95,8 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
         for part in np.unique(ids[listed] % fragments):
             own = listed[ids[listed] % fragments == part]
             out.append(_packed(part, ids[own], sizes[own], lengths[own], none, none))
+        del hashes, spread, owner
+        give_back()
         return pd.concat(out) if out else _packed(0, *[none] * 5)
 
     def gather(part: pd.DataFrame) -> pd.DataFrame:
@@ -117,6 +121,8 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
             whole = len(own) == n
             content = xxhash.xxh3_128_digest(np.sort(own).tobytes()) if whole else str(doc_id).encode()
             rows.append((doc_id, n, own.tobytes(), probes, content))
+        del hashes, spread, owner, order
+        give_back()
         return pd.DataFrame(rows, columns=["doc_id", "n", "shared", "probes", "content"])
 
     bound_batches(docs.sparkSession)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm.batches import bound_batches
+from trailmap.llm.batches import bound_batches, give_back
 from trailmap.sources.tables import read_table
 
 GRAM = 4
@@ -45,7 +45,8 @@ def grams(text: str) -> Iterator[np.ndarray]:
 
 
 def has_letter(text: str | None) -> bool:
-    return text is not None and re.search(r"[^\W\d_]", text) is not None
+    """Whether a text has a letter of any script; number signs such as ½ or Ⅷ are none."""
+    return text is not None and any(map(str.isalpha, text))
 
 
 @dataclass
@@ -122,6 +123,7 @@ def fit_language_filter(
                 if own:
                     found, n = np.unique(np.concatenate(own), return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": found.view(np.int64), "n": n})
+        give_back()
 
     used = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
     rates = sample.mapInPandas(count, "lang string, gram long, n long").groupBy("gram")
@@ -150,6 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter | None) -> DataFra
         for batch in texts:
             answers = [own.predict(t) if own else (UNDETERMINED, 0.0) for t in batch]
             yield pd.DataFrame(answers, columns=["lang_pred", "score"])
+        give_back()
 
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
     answered = docs.select(*[F.col(f"`{c}`") for c in others], predict("text").alias("__answer"))

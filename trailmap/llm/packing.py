@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm.batches import bound_batches
+from trailmap.llm.batches import bound_batches, give_back
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
@@ -117,6 +117,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids:
             out = pd.DataFrame(rows, columns=names)
             out["doc_id"] = out["doc_id"].astype("Int64")
             yield out
+        give_back()
 
     bound_batches(docs.sparkSession)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids

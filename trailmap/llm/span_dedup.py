@@ -1,5 +1,8 @@
-"""Removes passages that repeat across documents: runs of twenty words are hashed and joined with
-all other runs; only the first place of a repeated run keeps its words."""
+"""Removes passages that repeat across documents.
+
+Texts are cut into sentences, and those further into short pieces, at places that only depend on the words next to
+them.  Every run of several pieces in a row, of twenty words or a little more, is hashed and joined with all
+other runs; only the first place of a repeated run keeps its words."""
 
 from __future__ import annotations
 
@@ -12,17 +15,18 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm.batches import bound_batches
+from trailmap.llm.batches import bound_batches, give_back
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
 #: A sentence ends after . ! or ? before white space, and at a line break.
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*")
 WORD = re.compile(r"\s*\S+\s*")
+#: A run has as many pieces as it takes to hold so many words.
 RUN_WORDS = 20
-#: Of so many runs in a row, each a word further, the one with the least hash is always compared.  So
-#: any 35 words that two texts share hold a run that is compared in both, wherever they stand.
-WINDOW = 16
+#: Of so many places in a row, at least one is a cut.  So any 50 words that two texts share hold a whole run,
+#: wherever they stand: cuts agree from 7 words inside, one comes within 8, and a run has at most 27.
+WINDOW = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -32,12 +36,11 @@ def word_ends(text: str) -> np.ndarray:
     return np.cumsum([len(word) for word in WORD.findall(text)], dtype=np.int64)
 
 
-def _run_hashes(words: list[str]) -> np.ndarray:
-    """A hash of every twenty words in a row."""
-    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    powers, inverses = (np.full(len(own), base).cumprod(dtype=np.uint64) for base in (BASE, INVERSE))
-    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * powers, dtype=np.uint64)])
-    out = (before[RUN_WORDS:] - before[:-RUN_WORDS]) * inverses[: len(own) - RUN_WORDS + 1]
+def _span_hashes(own: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the words from ``first`` to before ``stop``, from the hashes of all words."""
+    powers, inverses = (np.full(len(own) + 1, base).cumprod(dtype=np.uint64) for base in (BASE, INVERSE))
+    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * powers[:-1], dtype=np.uint64)])
+    out = (before[stop] - before[first]) * inverses[first] + (stop - first).astype(np.uint64)
     return (out ^ (out >> np.uint64(32))) * BASE
 
 
@@ -48,52 +51,60 @@ def _least_of_window(hashes: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(axis=1) == hashes
 
 
-def runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and end of the runs of twenty words to compare: those that start or end with a
-    sentence, so that repeated sentences go as a whole, and those that their own hashes pick."""
+def runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and span (first word, end) of each run to compare: from every cut on, and up to every end of a sentence.
+
+    A text of fewer than twenty words is one run if it has several sentences, else it has none."""
     text = text or ""
     words = text.encode("utf-8", "replace").decode().lower().split()
+    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    ends = [m.end() for m in SENTENCE_END.finditer(text)]
+    breaks = np.unique([0, *np.searchsorted(word_ends(text), ends, "right"), len(words)])
     if len(words) < RUN_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = _run_hashes(words)
-    picked = _least_of_window(hashes)
-    breaks = np.searchsorted(word_ends(text), [m.end() for m in SENTENCE_END.finditer(text)], "right")
-    picked[breaks[breaks < len(hashes)]] = True
-    picked[breaks[breaks >= RUN_WORDS] - RUN_WORDS] = True
-    first = np.flatnonzero(picked)
-    return hashes[first], first, first + RUN_WORDS
+        spans = np.array([[0, len(words)]] if len(breaks) > 2 else np.zeros((0, 2)), np.int64)
+        return _span_hashes(own, *spans.T), spans
+    nearby = (own[:-1] ^ (own[1:] * BASE)) * INVERSE
+    cuts = np.union1d(np.flatnonzero(_least_of_window(nearby)) + 1, breaks)
+    stop = np.searchsorted(cuts, cuts + RUN_WORDS)
+    onward = np.stack([cuts, cuts[np.minimum(stop, len(cuts) - 1)]], axis=1)[stop < len(cuts)]
+    late = breaks[breaks >= RUN_WORDS]
+    back = np.stack([cuts[np.searchsorted(cuts, late - RUN_WORDS, "right") - 1], late], axis=1)
+    spans = np.unique(np.concatenate([onward, back]), axis=0)
+    return _span_hashes(own, *spans.T), spans
 
 
 def without_words(text: str | None, spans: list | None) -> str | None:
-    """``text`` without the words that the spans, given by their first words, cover."""
+    """``text`` without the words that the spans (first word, end) cover."""
     if text is None or spans is None or not len(spans):
         return text
     ends = word_ends(text)
     gone = np.zeros(len(ends), bool)
-    for first in spans:
-        gone[first : first + RUN_WORDS] = True
+    for first, stop in spans:
+        gone[first:stop] = True
     return "".join(text[a:b] for a, b, out in zip([0, *ends], ends, gone) if not out)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, spans)``: the first words of each document's runs that stand earlier in the corpus, by
+    """``(doc_id, spans)``: first word and end of each document's runs that stand earlier in the corpus, by
     ``doc_id`` and place; documents without such runs have no row, nor have rows with a null id."""
     keep = Materializer(docs.sparkSession, "spans")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [runs(text) for text in batch["text"]]
-            if total := sum(len(f[0]) for f in found):
-                ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f[0]) for f in found])
-                own, first = (np.concatenate([f[i] for f in found]) for i in range(2))
-                assert len(ids) == total
-                yield pd.DataFrame({"run": own.view(np.int64), "doc_id": ids, "first": first})
+            if found:
+                ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(own) for own, _ in found])
+                own, spans = (np.concatenate(part) for part in zip(*found))
+                yield pd.DataFrame({"run": own.view(np.int64), "doc_id": ids, "first": spans[:, 0], "stop": spans[:, 1]})
+            del batch, found
+        give_back()
 
     bound_batches(docs.sparkSession)
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    spans, _ = keep(known.mapInPandas(hashed, "run long, doc_id long, first int"))
+    spans, _ = keep(known.mapInPandas(hashed, "run long, doc_id long, first int, stop int"))
     origin = F.struct("doc_id", "first")
-    firsts = (
+    # stored, so that Spark can split a run that very many documents share when it joins
+    firsts, _ = keep(
         spans.groupBy("run")
         .agg(F.min(origin).alias("origin"), F.max(origin).alias("last"))
         .where(F.col("origin") != F.col("last"))
@@ -103,7 +114,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         spans.join(firsts, "run")
         .where(origin != F.col("origin"))
         .groupBy("doc_id")
-        .agg(F.collect_set("first").alias("spans"))
+        .agg(F.collect_set(F.array("first", "stop")).alias("spans"))
     )
 
 
@@ -111,8 +122,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_removed``, the characters cut.
 
     The first document by ``doc_id`` keeps a passage, later ones lose it; a copy of a whole
-    document keeps an empty text.  Of a passage that starts or ends inside a sentence, up to 15 words may
-    stay at that end.  Passages of under twenty words stay.  White space and case do not count in
+    document keeps an empty text, unless it is one sentence of under twenty words.  Of a passage that starts or ends inside
+    a sentence, up to 15 words may stay at that end.  Passages of under twenty words within longer texts stay.  White space and case do not count in
     comparisons.  Ids must be unique (repeated rows are one document); rows with a null id
     or text stay as they are.
     """

@@ -17,11 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.llm.batches import bound_batches
 from trailmap.llm.language_id import held_out
+from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
 #: Lengths of the word beginnings that patterns match.
 STEMS = (4, 5, 6)
+#: The share of given labels that the label model expects to be wrong.
+GIVEN_ERRS = 0.05
 WORD = re.compile(r"\w+")
 
 
@@ -47,17 +51,23 @@ def association(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarra
     return np.where(toxic > n * share, g, 0)
 
 
-def label_model(votes: np.ndarray, share: float, rows: np.ndarray | None = None, rounds: int = 50) -> np.ndarray:
+def label_model(
+    votes: np.ndarray, share: float, rows: np.ndarray | None = None, given: np.ndarray | None = None, rounds: int = 50
+) -> np.ndarray:
     """Probability that each text is toxic, from an n x m matrix of votes (1: says toxic);
     ``rows`` says how many texts each line stands for.
 
+    Where labels are ``given``, the voters' rates and correlations are taken from those, and each text's label is estimated
+    once, with the given one as a further voter that errs in ``GIVEN_ERRS`` of its votes: voters of a
+    language with few texts then keep their say.
+
     Expectation maximisation over the unknown label: each voter has a rate of voting on toxic
     and on clean texts.  Voters that still agree once the label is known are correlated, and their
     evidence is divided by the number of voters they echo."""
     votes = votes.astype(float)
     rows = np.ones(len(votes)) if rows is None else rows
-    posterior = np.where(votes.any(axis=1), 0.9, 0.02)
-    for _ in range(rounds):
+    posterior = np.where(votes.any(axis=1), 0.9, 0.02) if given is None else given.astype(float)
+    for _ in range(rounds if given is None else 1):
         toxic, clean = rows * posterior, rows * (1 - posterior)
         hit = (toxic @ votes + 0.5) / (toxic.sum() + 1)
         miss = np.minimum((clean @ votes + 0.05) / (clean.sum() + 1), hit)
@@ -67,6 +77,8 @@ def label_model(votes: np.ndarray, share: float, rows: np.ndarray | None = None,
         echoes = np.maximum(np.clip(common / np.outer(spread, spread), 0, 1).sum(axis=0), 1)
         says, silent = np.log(hit / miss) / echoes, np.log((1 - hit) / (1 - miss)) / echoes
         odds = np.log(share / (1 - share)) + votes @ says + (1 - votes) @ silent
+        if given is not None:
+            odds += np.log((1 - GIVEN_ERRS) / GIVEN_ERRS) * (2 * given - 1)
         new = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(new - posterior).max() < 1e-6:
             break
@@ -119,11 +131,12 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 12_000, max_terms: int = 8
     the up to ``max_terms`` terms most tied to toxic texts.  Without a toxic row, or without any such term,
     every text scores the toxic share of the sample (0 without rows).
     """
+    keep = Materializer(labelled.sparkSession, "toxicity")
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
     n_all, n_texts = rows.agg(F.count("*"), F.approx_count_distinct("text")).first()
     part = max_rows / max(max_rows, n_texts)
     picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20)).distinct()
-    sample = picked if n_all > max_rows else rows
+    sample, _ = keep(picked if n_all > max_rows else rows)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -152,22 +165,23 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 12_000, max_terms: int = 8
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = [sorted(voters[t] for t in terms(text) if t in voters) for text in batch["text"]]
-            yield pd.DataFrame({"votes": own})
+            yield pd.DataFrame({"votes": own, "toxic": batch["toxic"]})
 
-    lines = sample.mapInPandas(vote, "votes array<int>").groupBy("votes").count().toPandas()
+    lines = sample.mapInPandas(vote, "votes array<int>, toxic int").groupBy("votes", "toxic").count().toPandas()
     votes = np.zeros((len(lines), len(voters)), np.uint8)
     for row, own in zip(votes, lines["votes"]):
         row[np.asarray(own, int)] = 1
     if not voters:
         return ToxicityModel({}, float(np.log(share / (1 - share))))
     counts = lines["count"].to_numpy(float)
-    weights, intercept = logistic(votes, label_model(votes, share, counts), counts)
+    weights, intercept = logistic(votes, label_model(votes, share, counts, lines["toxic"].to_numpy()), counts)
     return ToxicityModel({t: float(w) for t, w in zip(voters, weights)}, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, the probability of each text (null: empty) being toxic; an
     existing column ``score`` is replaced."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -179,10 +193,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score("text"))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
+    """``text, toxic`` of the labelled rows of ``docs``, or of about ``max_rows`` different texts if there are more.
+
+    They are chosen by id and text hash; only the texts chosen are moved."""
+    known = labels.where("toxic is not null").select("doc_id", "toxic")
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash")).join(known, "doc_id")
+    texts, _ = Materializer(docs.sparkSession, "labelled")(hashed.groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    part = max_rows / max(max_rows, texts.count())
+    picked = texts.where(F.pmod("hash", F.lit(1 << 20)) < part * (1 << 20)).select("doc_id", "toxic")
+    return docs.join(F.broadcast(picked), "doc_id").select("text", "toxic")  # at most about max_rows ids
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from labelled rows that are not held out."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out()).join(labels.where(~held_out()), "doc_id"))
+    model = fit_toxicity(labelled_texts(docs.where(~held_out()), labels.where(~held_out())))
     scored = score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
