@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes ``(spark, docs, base_dir)`` and returns what it keeps; its result is written as a table, which
-the next stage reads."""
+the next stage reads.  Texts that are null, empty or without letters go in the first stage, rows
+that repeat an id stay or go together, and an empty table gives an empty result."""
 
 from __future__ import annotations
 
@@ -21,8 +22,12 @@ LEAST_LANGUAGE_SHARE = 0.1
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops texts without letters and texts in none of the corpus' languages."""
-    found = identify_languages(docs, fit_language_filter(docs))
+    """Drops texts without letters and texts in none of the corpus' languages; if no row names its language, only the
+    former."""
+    languages = fit_language_filter(docs)
+    if languages is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, languages)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
     return kept.select(docs.columns)
 
