@@ -133,7 +133,8 @@ def shared_sets(docs: DataFrame, keep: Materializer) -> DataFrame:
 
 
 def linked_rows(sets: list[np.ndarray], sizes: np.ndarray, piece: int = 1 << 16) -> list[tuple[int, int]]:
-    """Pairs of rows that connect all rows which links connect, found by walking the links.
+    """Pairs of rows that connect all rows which links connect, found by walking the links; each row is at most
+    once the second of a pair, and the first ones are never second.
 
     A row is compared with all rows not yet reached at once: its shingles' lists of owners are read fragment by
     fragment (``piece`` entries), and each adds its partial overlaps to the sums."""
@@ -172,7 +173,7 @@ def linked_rows(sets: list[np.ndarray], sizes: np.ndarray, piece: int = 1 << 16)
                     overlap += np.bincount(owners[at], minlength=len(sets))
             union = sizes[row] + sizes - overlap
             for other in np.flatnonzero(left & (100 * overlap >= LEAST * union)).tolist():
-                links.append((row, other))
+                links.append((start, other))
                 left[other] = False
                 queue.append(other)
     return links
@@ -187,22 +188,7 @@ def _links_in_families(sets: DataFrame, keep: Materializer) -> DataFrame:
     members, _ = keep(
         families.withColumnRenamed("node", "doc_id").join(sets.select("doc_id", "n"), "doc_id")
     )
-    # a family too large for one task is cut into blocks, and every two blocks meet in a task
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"))
     tasks = members.agg(F.ceil(F.coalesce(F.sum("n"), F.lit(0)) / TASK_SHINGLES)).first()[0] + 1
-    placed = (
-        members.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where((F.col("blocks") == 1) | (F.col("block") != F.col("other")))
-        .select(
-            "doc_id",
-            F.when(F.col("blocks") > 1, F.col("component")).alias("family"),  # small ones share tasks
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).alias("task"),
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-        )
-    )
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         own = [np.frombuffer(s, np.uint64) for s in group["shared"]]
@@ -210,8 +196,50 @@ def _links_in_families(sets: DataFrame, keep: Materializer) -> DataFrame:
         pairs = linked_rows(own, group["n"].to_numpy(np.int64))
         return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["src", "dst"])
 
-    held = placed.join(sets.select("doc_id", "n", "shared"), "doc_id")
-    return held.groupBy("family", "task", "low", "high").applyInPandas(link, "src long, dst long")
+    def compared(rows: DataFrame, blocks: DataFrame, every_two: bool = False) -> DataFrame:
+        """Links within each block of a family, or within ``every_two`` of its blocks."""
+        others = F.sequence(F.lit(0), F.col("blocks") - 1) if every_two else F.array("block")
+        placed = (
+            rows.join(blocks, "component")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(others))
+            .where((F.lit(not every_two)) | (F.col("block") != F.col("other")))
+            .select(
+                "doc_id",
+                F.when(F.col("blocks") > 1, F.col("component")).alias("family"),  # small ones share tasks
+                F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).alias("task"),
+                F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high"),
+            )
+        )
+        held = placed.join(sets.select("doc_id", "n", "shared"), "doc_id")
+        return held.groupBy("family", "task", "low", "high").applyInPandas(link, "src long, dst long")
+
+    def cut(rows: DataFrame) -> DataFrame:
+        """How many blocks each family needs, so that a task can hold one."""
+        return rows.groupBy("component").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"))
+
+    # A family too large for one task is linked block by block, and then only those that nothing has linked to
+    # an earlier document meet again, until that links no more.
+    blocks, stats = keep(cut(members), F.count_if(F.col("blocks") > 1).alias("large"))
+    links, _ = keep(compared(members, blocks))
+    found = links
+    if stats["large"]:
+        large = blocks.where("blocks > 1")
+        left, apart = members.join(large, "component", "left_semi"), None
+        while True:
+            left = left.join(links.select(F.col("dst").alias("doc_id")), "doc_id", "left_anti")
+            several = left.groupBy("component").count().where("count > 1")
+            left, stats = keep(left.join(several, "component", "left_semi"), F.count("*").alias("n"))
+            if stats["n"] in (0, apart):
+                break
+            apart = stats["n"]
+            links, _ = keep(compared(left, cut(left)))
+            found = found.unionByName(links)
+        if stats["n"]:  # these families may hold links between documents that do not stand for their blocks
+            rest = members.join(left, "component", "left_semi")
+            found = found.unionByName(keep(compared(rest, large, every_two=True))[0])
+    return found
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
