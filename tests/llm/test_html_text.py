@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import html
 import re
 
@@ -83,3 +85,20 @@ def test_what_few_pages_or_articles_share_stays(spark):
     made += [(i, "https://b.example/", article(i)) for i in range(100, 110)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Story {i} of the day" + ("\nTea" if i < 6 or i >= 100 else "") for i in range(110)}
+
+
+def test_wrappers_that_hold_most_of_a_page_are_no_site_parts():
+    # made-up pages without a marked article
+    story = "<h1>Head</h1><p>A story of some length</p><nav>menu</nav>"
+    text = "Head\nA story of some length"
+    for around in ("<form>{}</form>", "<div class='layout has-sidebar'>{}</div>", "<form><section id='share'>{}</section></form>"):
+        assert main_text(f"<body>{around.format(story)}<div class='ads'><p>Buy now</p></div></body>", set()) == text
+    assert main_text(f"<div>{story}</div><footer><p>{'Terms and conditions. ' * 9}</p></footer>", set()) == text
+    assert main_text(f"<div>{story}</div><div class='comments'><p>{'Nice! ' * 20}</p></div>", set()) == text
+
+
+def test_deep_nesting_takes_linear_time():
+    page = "<div>" * 40_000 + "<p>Deep down</p>" + "<div>x" * 20_000
+    start = time.process_time()
+    assert main_text(page, set()).startswith("Deep down\nx")
+    assert time.process_time() - start < 10

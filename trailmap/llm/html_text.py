@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmap.llm.batches import bound_batches, give_back
 from trailmap.sources.storage import Materializer
 from trailmap.sources.tables import read_table
 
@@ -61,7 +63,20 @@ class Element:
     parts: list[str] = field(default_factory=list)
     digest: int = 0
     has_article: bool = False
-    comments: bool = False
+    #: Whether it is or lies in an article, and in comments; the nearest article or site part that it is or lies in.
+    in_article: bool = False
+    in_comments: bool = False
+    owner: Element | None = None
+    #: Characters of text inside, without lists.
+    size: int = 0
+    dropped: bool = False
+
+    def __post_init__(self) -> None:
+        own = self.tag in ("article", "main")
+        self.has_article = own
+        self.in_article = own or (self.parent is not None and self.parent.in_article)
+        self.in_comments |= self.parent is not None and self.parent.in_comments
+        self.owner = self if own or self.site_part else self.parent and self.parent.owner
 
     def lineage(self) -> Iterator[Element]:
         own: Element | None = self
@@ -78,7 +93,7 @@ def _is_site_part(tag: str, attributes: str, parent: Element) -> bool:
     if tag in SITE_PARTS:
         return True
     if tag == "header":
-        return all(e.tag not in ("article", "main") for e in parent.lineage())
+        return not parent.in_article
     if tag in ("html", "body", "main") or tag in PROSE:
         return False
     return bool((COMMENT_WORDS if tag == "article" else SITE_WORDS).search(_said(attributes)))
@@ -91,6 +106,7 @@ def parse(page: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
     where their parent ends."""
     root = Element("", None, False)
     elements, blocks, pending = [], [], []
+    still_open: Counter[str] = Counter()
     top, at = root, 0
     page = page or ""
 
@@ -98,6 +114,7 @@ def parse(page: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
         if text := " ".join(html.unescape("".join(pending)).split()):
             blocks.append((top, text))
             top.parts.append(text)
+            top.size += len(text) if top.tag != "li" else 0
         pending.clear()
 
     def close(until: Element) -> None:
@@ -106,6 +123,8 @@ def parse(page: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
             top.digest = xxhash.xxh3_64_intdigest("\0".join([top.tag, *top.parts]).encode("utf-8", "replace")) >> 1
             top.parent.parts.append(f"{top.digest:x}" if top.parts else "")
             top.parent.has_article |= top.has_article
+            top.parent.size += top.size
+            still_open[top.tag] -= 1
             top = top.parent
 
     for mark in MARKUP.finditer(page):
@@ -118,8 +137,8 @@ def parse(page: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
             continue
         end_block()
         if ending:
-            if own := next((e for e in top.lineage() if e.tag == tag), None):
-                close(own.parent)
+            if still_open[tag]:
+                close(next(e for e in top.lineage() if e.tag == tag).parent)
             continue
         closes = "p" if tag in BOXES else tag
         for e in top.lineage():
@@ -130,8 +149,9 @@ def parse(page: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
                 break
         site_part = _is_site_part(tag, attributes, top)
         comments = site_part and bool(COMMENT_WORDS.search(_said(attributes)))
-        top = Element(tag, top, site_part, has_article=tag in ("article", "main"), comments=comments)
+        top = Element(tag, top, site_part, in_comments=comments)
         elements.append(top)
+        still_open[tag] += 1
     pending.append(page[at:])
     end_block()
     close(root)
@@ -147,44 +167,41 @@ def template_candidates(elements: list[Element]) -> set[int]:
         if e.tag in BOXES - {"html", "body", "head", "title"}
         and any(e.parts)
         and not e.has_article
-        and all(a.tag not in ("article", "main") for a in e.lineage())
+        and not e.in_article
     }
 
 
-def _around_main_article(blocks: list[tuple[Element, str]]) -> set[int]:
-    """The ids of the elements that hold the page's main article, which are no site parts whatever
+def _around_main_text(blocks: list[tuple[Element, str]], elements: list[Element]) -> set[int]:
+    """The ids of the elements that hold the page's main text, which are no site parts whatever
     they are called: a form around the whole page, or a layout "has-sidebar".
 
     The main article is the one with the most text, comments last.  If the page has more text outside
-    articles and lists, that is the story, and articles in site parts are teasers."""
+    articles and lists, that is the story, and articles in site parts are teasers.  A page without articles has its main text in the boxes that
+    hold more than half of it, unless they are comments or of a kind that never holds any, such as a footer."""
     sizes: dict[int, int] = {}
     articles: dict[int, Element] = {}
     outside = 0
     for element, text in blocks:
-        for e in element.lineage():
-            if e.site_part:
-                break
-            if e.tag in ("article", "main"):
-                articles[id(e)] = e
-                sizes[id(e)] = sizes.get(id(e), 0) + len(text)
-                break
-        else:
+        owner = element.owner
+        if owner is None:
             outside += len(text) if element.tag != "li" else 0
+        elif not owner.site_part:
+            articles[id(owner)] = owner
+            sizes[id(owner)] = sizes.get(id(owner), 0) + len(text)
     if not articles:
-        return set()
-    main = max(articles.values(), key=lambda a: (not any(e.comments for e in a.lineage()), sizes[id(a)]))
+        total = sum(len(text) for element, text in blocks if element.tag != "li")
+        return {id(e) for e in elements if 2 * e.size > total and not e.in_comments and e.tag not in SITE_PARTS - {"form", "fieldset"}}
+    main = max(articles.values(), key=lambda a: (not a.in_comments, sizes[id(a)]))
     return {id(e) for e in main.lineage()} if sizes[id(main)] > outside else set()
 
 
 def main_text(page: str | None, templates: set[int]) -> str:
     """The blocks of the article, or of the whole page if none is marked, one a line."""
-    blocks, _ = parse(page)
-    around = _around_main_article(blocks)
-    kept = []
-    for element, text in blocks:
-        lineage = list(element.lineage())
-        if not any((e.site_part and id(e) not in around) or e.digest in templates for e in lineage):
-            kept.append((any(e.tag in ("article", "main") for e in lineage), text))
+    blocks, elements = parse(page)
+    around = _around_main_text(blocks, elements)
+    for e in elements:  # parents come first
+        e.dropped = e.parent.dropped or (e.site_part and id(e) not in around) or e.digest in templates
+    kept = [(element.in_article, text) for element, text in blocks if not element.dropped]
     marked = any(inside for inside, _ in kept)
     return "\n".join(text for inside, text in kept if inside or not marked)
 
@@ -214,7 +231,9 @@ def extract_text(pages: DataFrame, min_pages: int = 5, least_share: float = 0.1)
                 content = xxhash.xxh3_64_intdigest(longest.encode("utf-8", "replace")) >> 1
                 rows += [(page_id, host, digest, content) for digest in (WHOLE_PAGE, *template_candidates(elements))]
             yield pd.DataFrame(rows, columns=["page_id", "host", "subtree", "content"])
+        give_back()
 
+    bound_batches(pages.sparkSession)
     hosted = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long"), host_of().alias("host"), "html")
     found, _ = keep(
         hosted.where("host != ''").mapInPandas(hashes, "page_id long, host string, subtree long, content long")
