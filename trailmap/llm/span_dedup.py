@@ -27,6 +27,8 @@ RUN_WORDS = 20
 #: Of so many places in a row, at least one is a cut.  So any 50 words that two texts share hold a whole run,
 #: wherever they stand: cuts agree from 7 words inside, one comes within 8, and a run has at most 27.
 WINDOW = 8
+#: A span is stored as one number: its first word times this, plus its words, which are always fewer.
+SPAN = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -74,18 +76,18 @@ def runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def without_words(text: str | None, spans: list | None) -> str | None:
-    """``text`` without the words that the spans (first word, end) cover."""
+    """``text`` without the words that the spans, as stored, cover."""
     if text is None or spans is None or not len(spans):
         return text
     ends = word_ends(text)
     gone = np.zeros(len(ends), bool)
-    for first, stop in spans:
-        gone[first:stop] = True
+    for span in spans:
+        gone[span // SPAN : span // SPAN + span % SPAN] = True
     return "".join(text[a:b] for a, b, out in zip([0, *ends], ends, gone) if not out)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, spans)``: first word and end of each document's runs that stand earlier in the corpus, by
+    """``(doc_id, spans)``: where each document has runs that stand earlier in the corpus, by
     ``doc_id`` and place; documents without such runs have no row, nor have rows with a null id."""
     keep = Materializer(docs.sparkSession, "spans")
 
@@ -95,26 +97,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             if found:
                 ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(own) for own, _ in found])
                 own, spans = (np.concatenate(part) for part in zip(*found))
-                yield pd.DataFrame({"run": own.view(np.int64), "doc_id": ids, "first": spans[:, 0], "stop": spans[:, 1]})
+                stored = spans[:, 0] * SPAN + spans[:, 1] - spans[:, 0]
+                yield pd.DataFrame({"run": own.view(np.int64), "doc_id": ids, "span": stored})
             del batch, found
         give_back()
 
     bound_batches(docs.sparkSession)
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    spans, _ = keep(known.mapInPandas(hashed, "run long, doc_id long, first int, stop int"))
-    origin = F.struct("doc_id", "first")
+    spans, _ = keep(known.mapInPandas(hashed, "run long, doc_id long, span long"))
+    origin = F.struct("doc_id", "span")
     # stored, so that Spark can split a run that very many documents share when it joins
     firsts, _ = keep(
         spans.groupBy("run")
-        .agg(F.min(origin).alias("origin"), F.max(origin).alias("last"))
-        .where(F.col("origin") != F.col("last"))
+        .agg(F.min(origin).alias("origin"), F.count("*").alias("places"))
+        .where("places > 1")
         .select("run", "origin")
     )
     return (
         spans.join(firsts, "run")
         .where(origin != F.col("origin"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.array("first", "stop")).alias("spans"))
+        .agg(F.collect_set("span").alias("spans"))
     )
 
 
