@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from re import _parser
 
 from pyspark.sql import functions as F
 
-from trailmap.llm.license_scan import PHRASES, RULES, detect_licenses, document_licenses, required_text
+from trailmap.llm.license_scan import PHRASES, RULES, Rule, detect_licenses, document_licenses, required_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -68,6 +69,42 @@ def test_stronger_detections_suppress_what_they_contain(spark):
         assert {(d.label, d.start, d.end) for d in r.detections} == texts[r.text], r
 
 
+def test_thousands_of_matches_in_one_text(spark):
+    # made-up notice; a time limit that comparing all matches with each other would exceed
+    n = 20_000
+    df = spark.createDataFrame([("Copyright 2020 all rights reserved, MIT license. " * n,)], "text string")
+    start = time.monotonic()
+    (row,) = detect_licenses(df).collect()
+    assert time.monotonic() - start < 60
+    found = sorted((d.start, d.end, d.label) for d in row.detections)
+    one = [(0, 2, "copyright"), (2, 5, "reserved"), (5, 7, "mit")]
+    assert found == [(7 * i + a, 7 * i + b, label) for i in range(n) for a, b, label in one]
+
+
+def plainly_kept(found):
+    """All detections against all others: a stronger or an equally strong longer one suppresses what it contains."""
+    return [
+        d for d in found
+        if not any(o[0] <= d[0] and o[1] >= d[1] and (o[2], o[1] - o[0] if o[2] == d[2] else 0) > (d[2], d[1] - d[0] if o[2] == d[2] else 0)
+                   for o in found)
+    ]
+
+
+def test_suppression_equals_comparing_all(spark):
+    rng = random.Random(5)
+    words = "a b c d".split()
+    phrases = sorted({" ".join(rng.choices(words, k=rng.randint(1, 4))) for _ in range(40)})
+    rules = [Rule(f"{p}/{i}", p.split()[0], p, i % 5, 0.5) for i, p in enumerate(phrases)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(60)]
+    for r in detect_licenses(spark.createDataFrame([(t,) for t in texts], "text string"), rules).collect():
+        found = []
+        for rule in rules:
+            for m in re.finditer(f" {rule.pattern}(?= )", f" {r.text} "):
+                start = m.start() and f" {r.text} "[: m.start()].count(" ")
+                found.append((start, start + len(rule.pattern.split()), rule.priority, rule.label))
+        assert sorted((d.start, d.end, d.priority, d.label) for d in r.detections) == sorted(plainly_kept(found))
+
+
 def made(parts, rng):
     """A text that a parsed pattern matches."""
     out = ""

@@ -18,12 +18,15 @@ from trailmap.sources.tables import read_table
 #: Everything between two words: ASCII other than digits and letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Marks of a match's first and last word; no word contains them.
+FIRST, LAST = "\x01", "\x02"
+
 
 class Rule(NamedTuple):
     label: str
     keyword: str
     pattern: str
-    priority: int
+    priority: int  # 0 to BASE
     strength: float
 
 
@@ -130,29 +133,69 @@ def _spaces(text: Column) -> Column:
 
 
 def _matches(words: Column, rule: Column) -> Column:
-    """Every match of a rule as an interval of word numbers, end excluded."""
-    found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
-    before = F.slice(F.split(words, rule["pattern"]), 1, F.size(found))
-    steps = F.zip_with(before, found, lambda b, m: F.struct(_spaces(b).alias("skip"), _spaces(m).alias("took")))
-
-    def walk(done: Column, step: Column) -> Column:
-        start = done["at"] + step["skip"]
-        own = F.struct(start.alias("start"), (start + step["took"]).alias("end"))
-        return F.struct((start + step["took"]).alias("at"), F.concat(done["out"], F.array(own)).alias("out"))
-
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    places = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("out")), walk, lambda done: done["out"])
-    return F.transform(
-        places,
-        lambda p: F.struct(
-            rule["label"].alias("label"),
-            p["start"].alias("start"),
-            p["end"].alias("end"),
-            rule["priority"].alias("priority"),
-            rule["strength"].alias("strength"),
-        ),
+    """Every match of a rule as an interval of word numbers, end excluded.
+
+    A match is marked at its first and last word, and the marked words tell their own numbers, so
+    the time grows with the text alone."""
+    marked = F.regexp_replace(words, rule["pattern"], F.lit(f" {FIRST}$1{LAST}"))
+
+    def places(numbered: Column) -> Column:
+        starts = F.filter(numbered, lambda w: F.startswith(w["word"], F.lit(FIRST)))
+        ends = F.filter(numbered, lambda w: F.endswith(w["word"], F.lit(LAST)))
+        return F.zip_with(
+            starts,
+            ends,
+            lambda first, last: F.struct(
+                first["at"].alias("start"),
+                (-last["at"] - 1).alias("before_end"),
+                (-rule["priority"]).alias("rank"),
+                rule["label"].alias("label"),
+                rule["strength"].alias("strength"),
+            ),
+        )
+
+    def numbered(text: Column) -> Column:
+        return F.transform(F.split(F.trim(text), " "), lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+
+    # one-element arrays name a value, so that it is computed once
+    hits = F.filter(F.array(marked), lambda text: F.contains(text, F.lit(FIRST)))
+    return F.flatten(F.transform(F.transform(hits, numbered), places))
+
+
+def _extent(d: Column) -> Column:
+    """Orders detections by their end, then by an earlier start, then by priority."""
+    return F.struct((-d["before_end"]).alias("end"), (-d["start"]).alias("before_start"), (-d["rank"]).alias("priority"))
+
+
+def _farthest(detections: Column) -> Column:
+    """For each detection, and each priority from 0, the greatest extent among those of at least this
+    priority up to it; detections are ordered by start, longer and stronger ones first.
+
+    Each step of the running maximum looks twice as far back, so a text needs few steps."""
+    own = F.transform(
+        detections,
+        lambda d: F.transform(F.sequence(F.lit(0), F.lit(BASE - 1)), lambda p: F.when(-d["rank"] >= p, _extent(d))),
     )
 
+    def look_back(reach: Column, step: Column) -> Column:
+        def farther(most: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reach, i - step), most)
+            return F.zip_with(most, before, lambda a, b: F.greatest(a, b))
+
+        return F.transform(reach, farther)
+
+    doublings = F.sequence(F.lit(0), F.log2(F.greatest(F.size(detections), F.lit(1))).cast("int"))
+    return F.aggregate(F.transform(doublings, lambda n: F.pow(F.lit(2), n).cast("int")), own, look_back)
+
+
+def _not_contained(detections: Column) -> Column:
+    """Those that no stronger, and no longer equally strong, detection contains."""
+
+    def kept(d: Column, most: Column) -> Column:
+        return F.when(F.get(most, -d["rank"]) <= _extent(d), d)
+
+    return F.filter(F.zip_with(detections, _farthest(detections), kept), lambda d: d.isNotNull())
+
 
 def required_text(keyword: str) -> str:
     """What the words of a text must contain for a rule with this keyword to match."""
@@ -165,7 +208,7 @@ def _rules_by_keyword(rules: list[Rule]) -> Column:
         tried = [
             F.struct(
                 F.lit(r.label).alias("label"),
-                F.lit(f" {r.pattern}(?= )").alias("pattern"),
+                F.lit(f" ({r.pattern})(?= )").alias("pattern"),
                 F.lit(r.priority).alias("priority"),
                 F.lit(r.strength).alias("strength"),
             )
@@ -196,15 +239,23 @@ def detect_licenses(docs: DataFrame, rules: list[Rule] = RULES, text: str = "tex
         found.alias("__found"),
     )
 
-    def suppressed(d: Column) -> Column:
-        def by(o: Column) -> Column:
-            longer = o["end"] - o["start"] > d["end"] - d["start"]
-            stronger = (o["priority"] > d["priority"]) | ((o["priority"] == d["priority"]) & longer)
-            return (o["priority"] != BASE) & (o["start"] <= d["start"]) & (o["end"] >= d["end"]) & stronger
-
-        return (d["priority"] != BASE) & F.exists("__found", by)
-
-    return matched.select(*others, "n_words", F.filter("__found", lambda d: ~suppressed(d)).alias("detections"))
+    ranked = matched.select(
+        *others,
+        "n_words",
+        F.filter("__found", lambda d: d["rank"] == -BASE).alias("__base"),
+        F.array_sort(F.filter("__found", lambda d: d["rank"] != -BASE)).alias("__ranked"),
+    )
+    detections = F.transform(
+        F.concat("__base", _not_contained(F.col("__ranked"))),
+        lambda d: F.struct(
+            d["label"].alias("label"),
+            d["start"].alias("start"),
+            (-d["before_end"]).alias("end"),
+            (-d["rank"]).alias("priority"),
+            d["strength"].alias("strength"),
+        ),
+    )
+    return ranked.select(*others, "n_words", detections.alias("detections"))
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
