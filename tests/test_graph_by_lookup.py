@@ -54,11 +54,22 @@ def expected(spark, sf001):
     def title(i):
         return SOURCES[i] if i < 0 else pages[i].page_title
 
+    found["unfiltered"] = [
+        (title(p), title(c), n) for (p, c), n in merged.items() if p != c and is_article(p) and is_article(c)
+    ]
+    linked = defaultdict(set)
+    for a, b in links:
+        if a != b and is_article(a) and is_article(b):
+            linked[a].add(b)
+    found["link_usage"] = []
+    for a, targets in linked.items():
+        clicked = sum(kind.get((a, b)) == "link" for b in targets)
+        found["link_usage"].append((a, title(a), len(targets), clicked, clicked / len(targets)))
     found["labelled"] = {(*p, kind[p], n) for p, n in frequent.items()}
     found["graph"] = {
         (title(p), title(c), kind[p, c], n)
         for (p, c), n in frequent.items()
-        if p != c and c > 0 and is_article(p) and is_article(c)
+        if p != c and is_article(p) and is_article(c)
     }
     found["double"] = sorted(r for r in found["resolved"] if r[1] in target)
     found["via"] = {
@@ -106,3 +117,43 @@ def test_top_sources(spark, sf001, expected):
         heaviest[curr].append((curr, prev, kind, n))
     want = sorted(r for own in heaviest.values() for r in own[:5])
     assert rows(graph_jobs.top_sources_per_article(spark, sf001)) == want
+
+
+def test_top_destinations(spark, sf001, expected):
+    heaviest = defaultdict(list)
+    for prev, curr, kind, n in sorted(expected["graph"], key=lambda r: (-r[3], r[1], r[2])):
+        heaviest[prev].append((prev, curr, kind, n))
+    want = sorted(r for own in heaviest.values() for r in own[:5])
+    assert rows(graph_jobs.top_destinations_per_page(spark, sf001)) == want
+
+
+def test_totals_before_the_title_filter_and_per_threshold(spark, sf001, expected):
+    by_type = defaultdict(list)
+    for *_, kind, n in expected["labelled"]:
+        by_type[kind].append(n)
+    assert rows(graph_jobs.labelled_totals_by_type(spark, sf001)) == sorted((t, len(n), sum(n)) for t, n in by_type.items())
+    want = []
+    for least in (0, 5, 10, 20, 50, 100):
+        above = [n for *_, n in expected["unfiltered"] if n > least]
+        want.append((least, len(above), sum(above)))
+    assert rows(graph_jobs.threshold_sensitivity(spark, sf001)) == want
+
+
+def test_traffic_of_articles(spark, sf001, expected):
+    mix, flow = defaultdict(Counter), defaultdict(lambda: [0, 0, 0, 0])
+    for prev, curr, kind, n in expected["graph"]:
+        mix[curr][prev if kind == "external" else "articles"] += n
+        flow[curr][0] += 1
+        flow[curr][1] += n
+        if kind != "external":
+            flow[prev][2] += 1
+            flow[prev][3] += n
+    parts = ["other-search", "other-external", "other-internal", "other-empty", "other-other", "articles"]
+    want = sorted((t, sum(own.values()), *[own[p] / sum(own.values()) for p in parts]) for t, own in mix.items())
+    assert rows(graph_jobs.article_traffic_mix(spark, sf001)) == want
+    assert rows(graph_jobs.article_in_out(spark, sf001)) == sorted((t, *own) for t, own in flow.items())
+
+
+def test_link_usage(spark, sf001, expected):
+    assert any(r[3] for r in expected["link_usage"])
+    assert rows(graph_jobs.link_usage_per_page(spark, sf001)) == sorted(expected["link_usage"])

@@ -16,6 +16,8 @@ from trailmap.operators import logs
 from trailmap.operators.dimensions import prepare_redirects
 from trailmap.operators.logs import partition_hour_index
 from trailmap.operators.pageviews import count_pairs, extract_transitions, filter_pageviews, pageview_condition
+from trailmap.operators.trends import BASELINE_DAYS, article_names, rising_articles
+from trailmap.plans.navigation import counted_pairs
 from trailmap.plans.sql_common import (
     HOST_RE,
     PATH_RE,
@@ -152,6 +154,17 @@ def redirect_landing_traffic(spark, base_dir, lang="en", start=None, stop=None)
     return logs.redirect_landings(_pageviews(spark, base_dir, lang, start, stop), prepare_redirects(redirect, page))
 
 
+def trending_articles(spark, base_dir, k: int = 10) -> DataFrame:
+    """Per encyclopedia language and day, the ``k`` articles whose readership rose most above its mean of the week
+    before, and where the additional readers came from.  The first week of the log only serves as a baseline."""
+    requests = read_table(spark, base_dir, REQUEST_TABLE)
+    pairs = counted_pairs(requests, read_table(spark, base_dir, SITE_TABLE), {"day": partition_date()})
+    names = article_names(read_table(spark, base_dir, PAGE_TABLE), read_table(spark, base_dir, REDIRECT_TABLE))
+    first = requests.agg(F.min(partition_date())).first()[0]
+    complete = F.col("day") >= F.date_add(F.lit(first).cast("date"), BASELINE_DAYS)
+    return rising_articles(pairs, names, k).where(complete)
+
+
 def encoded_title_loss(spark, base_dir, lang="en", start=None, stop=None) -> DataFrame:
     """Referring titles lost because they stay percent-encoded although, decoded, they name an
     article.  Transitions are counted per title first, so the joins see one row per title."""
