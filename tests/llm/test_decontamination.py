@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from trailmap.llm.decontamination import benchmark_leaks, find_contaminated, without_contaminated
+from trailmap.llm.shingles import FixedFilter
 
 
 def sets(text, width=5):
@@ -58,3 +61,14 @@ def test_items_of_all_sizes_in_long_and_odd_documents(spark):
     leaked = {d for d, *_ in want}
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(d) for d, _ in docs if d not in leaked)
     assert find_contaminated(df, benchmark.limit(0)).count() == find_contaminated(df.limit(0), benchmark).count() == 0
+
+
+def test_filter_grows_with_the_benchmark():
+    rng = np.random.default_rng(7)
+    for n in (1_000, 3_000_000):
+        held, others = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for _ in range(2))
+        some = FixedFilter(bits=FixedFilter.bits_for(n))
+        some.add(held)
+        again = FixedFilter(some.bits.tobytes())
+        assert again.may_hold(held).all() and again.may_hold(others).mean() < 0.02
+    assert [FixedFilter.bits_for(n) for n in (0, 1 << 19, (1 << 19) + 1, 1 << 40)] == [23, 23, 24, 27]

@@ -62,13 +62,24 @@ def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["item_id", "size_class", "own", "keys"])
 
 
-def _filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    own, keys = FixedFilter(), FixedFilter()
-    for batch in batches:
-        for a, b in zip(batch["own"], batch["keys"]):
-            own.add(np.asarray(a, np.int64).view(np.uint64))
-            keys.add(np.asarray(b, np.int64).view(np.uint64))
-    yield pd.DataFrame({"own": [own.bits.tobytes()], "keys": [keys.bits.tobytes()]})
+def _item_filters(wanted: DataFrame) -> tuple[bytes, bytes]:
+    """Filters over the shingles and over the search keys of all items, sized by their number."""
+    held = wanted.agg(*[F.coalesce(F.sum(F.size(c)), F.lit(0)) for c in ("own", "keys")]).first()
+    bits = FixedFilter.bits_for(max(held))
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, keys = FixedFilter(bits=bits), FixedFilter(bits=bits)
+        for batch in batches:
+            for a, b in zip(batch["own"], batch["keys"]):
+                own.add(np.asarray(a, np.int64).view(np.uint64))
+                keys.add(np.asarray(b, np.int64).view(np.uint64))
+        yield pd.DataFrame({"own": [own.bits.tobytes()], "keys": [keys.bits.tobytes()]})
+
+    any_own, any_key = FixedFilter(bits=bits), FixedFilter(bits=bits)
+    for part in wanted.select("own", "keys").mapInPandas(fill, "own binary, keys binary").toLocalIterator():
+        any_own.bits |= np.frombuffer(part["own"], np.uint8)
+        any_key.bits |= np.frombuffer(part["keys"], np.uint8)
+    return any_own.bits.tobytes(), any_key.bits.tobytes()
 
 
 def find_contaminated(docs: DataFrame, items: DataFrame, least_share: float = 0.8) -> DataFrame:
@@ -87,11 +98,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame, least_share: float = 0.
     # a class below zero holds the items of so many words, which are too short for a shingle
     found_classes = sorted(r[0] for r in wanted.select("size_class").distinct().collect())
     classes, short = [c for c in found_classes if c >= 0], [-c for c in found_classes if c < 0]
-    any_own, any_key = FixedFilter(), FixedFilter()
-    for part in wanted.select("own", "keys").mapInPandas(_filters, "own binary, keys binary").toLocalIterator():
-        any_own.bits |= np.frombuffer(part["own"], np.uint8)
-        any_key.bits |= np.frombuffer(part["keys"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast((any_own.bits.tobytes(), any_key.bits.tobytes()))
+    shared = docs.sparkSession.sparkContext.broadcast(_item_filters(wanted))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         some_own, some_key = map(FixedFilter, shared.value)

@@ -1,4 +1,4 @@
-"""Word shingles of whole texts as 64-bit hashes, and a filter of fixed size over them."""
+"""Word shingles of whole texts as 64-bit hashes, and a filter of bounded size over them."""
 
 from __future__ import annotations
 
@@ -30,15 +30,24 @@ def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
 
 
 class FixedFilter:
-    """A Bloom filter whose size never depends on what goes in, so it may be sent to every task.
+    """A Bloom filter of ``2 ** BITS`` bits; its size is bounded, so it may be sent to every task.
 
     It can report a hash that is not in it, never miss one that is."""
 
     BITS = 23
+    MOST_BITS = 27
 
-    def __init__(self, held: bytes | None = None):
+    def __init__(self, held: bytes | None = None, bits: int | None = None):
+        if held or bits:
+            self.BITS = bits or (8 * len(held)).bit_length() - 1
         self.bits = np.frombuffer(held, np.uint8).copy() if held else np.zeros(1 << (self.BITS - 3), np.uint8)
 
+    @classmethod
+    def bits_for(cls, hashes: int) -> int:
+        """Sixteen bits for each hash, so that one in seventy others passes, from 1 MB up to 16 MB.  Beyond that
+        (8 million hashes) more pass, which costs time only."""
+        return min(cls.MOST_BITS, max(cls.BITS, (16 * hashes - 1).bit_length()))
+
     def _places(self, hashes: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
         for drop in (0, 23):
             at = (hashes >> np.uint64(drop)) & np.uint64((1 << self.BITS) - 1)
