@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from trailmap.operators import logs
 from trailmap.plans import graph_jobs, log_jobs, stream_jobs
 from trailmap.plans.dimension_jobs import dimension_snapshot
 from trailmap.sources.storage import read_published
 from trailmap.sources.tsv import export_tsv, read_tsv
+from trailmap.streaming.jobs import append_unseen
 
 # Titles made up for the test: quotes, backslashes, a literal \N, %, non-Latin script, emoji,
 # leading and trailing spaces.
@@ -227,3 +229,22 @@ def test_merge_reads_only_touched_hours_and_splits_large_ones(spark, sf0001, tmp
     assert [r["count"] for r in spark.read.parquet(out).groupBy("day").count().collect()] == [expected] * 2
     log_jobs.stored_hours(spark, out, log.schema, one_hour.limit(10)).explain()
     assert "PartitionFilters: [" in (plan := capsys.readouterr().out) and "PartitionFilters: []" not in plan
+
+
+def test_streaming_dedup_keeps_repeats_after_72_hours_and_writes_an_hour_once(spark, sf0001, tmp_path):
+    base, out = tmp_path / "tables", str(tmp_path / "requests")
+    # a made-up log: the same requests arrive on several days
+    one = spark.read.parquet(f"{sf0001}/webrequest.parquet").dropDuplicates(["hostname", "sequence"]).limit(40)
+
+    def arrive(*days: int) -> list[tuple]:
+        parts = one.withColumns({"year": F.lit(2026), "month": F.lit(3), "hour": F.lit(5)}).drop("day")
+        log = parts.withColumn("day", F.explode(F.array(*map(F.lit, days)))).select(*one.columns)
+        log.coalesce(1).write.mode("append").parquet(str(base / "webrequest.parquet"))
+        stored = stream_jobs.streaming_request_dedup(spark, str(base), out_dir=out)
+        files = stored.select("day", F.col("_metadata.file_path").alias("file")).groupBy("day").agg(F.count("*"), F.countDistinct("file"))
+        return sorted(tuple(row) for row in files.collect())
+
+    assert arrive(1, 3, 9) == [(1, 40, 1), (9, 40, 1)]
+    assert arrive(12, 20) == [(1, 40, 1), (9, 40, 1), (20, 40, 1)]
+    append_unseen(spark.read.parquet(str(base / "webrequest.parquet")), f"{out}/table")  # a replay after a stop
+    assert spark.read.parquet(f"{out}/table").count() == 120
