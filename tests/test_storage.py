@@ -231,6 +231,19 @@ def test_merge_reads_only_touched_hours_and_splits_large_ones(spark, sf0001, tmp
     assert "PartitionFilters: [" in (plan := capsys.readouterr().out) and "PartitionFilters: []" not in plan
 
 
+def test_only_requests_with_copies_are_shuffled_to_meet_them(spark, sf0001, tmp_path, monkeypatch, capsys):
+    log = spark.read.parquet(f"{sf0001}/webrequest.parquet")
+    copied = logs.duplicate_requests(log).agg(F.sum("copies")).first()[0]
+    single, rest = logs.part_by_repeats(log)
+    assert rest.count() == copied and single.count() == log.count() - copied
+    single.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    expected = _sorted(log.dropDuplicates(["hostname", "sequence"]))
+    assert _sorted(log_jobs.request_dedup(spark, sf0001)) == expected
+    monkeypatch.setattr(logs, "FEW_REPEATS", 0)  # all rows meet
+    assert _sorted(log_jobs.request_dedup(spark, sf0001)) == expected
+
+
 def test_streaming_dedup_keeps_repeats_after_72_hours_and_writes_an_hour_once(spark, sf0001, tmp_path):
     base, out = tmp_path / "tables", str(tmp_path / "requests")
     # a made-up log: the same requests arrive on several days
