@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 from trailmap.llm.span_dedup import documents_without_repeats, remove_repeated_spans
 
@@ -82,3 +83,14 @@ def test_passages_go_and_the_rest_stays(spark):
     assert got[11].startswith(own[7]) and len(got[11]) < len(own[7]) + 0.2 * len(endless)
     assert (got[12], got[13], got[14]) == (None, "", "")
     assert remove_repeated_spans(df.limit(0)).columns == ["doc_id", "text", "spans", "n_removed"]
+
+
+def test_places_of_unrepeated_runs_do_not_stay_on_disk(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(2000)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tables = Path(spark.conf.get("spark.checkpoint.dir")) / "trailmap" / "iterations"
+    before = set(tables.glob("*"))
+    assert all(r.n_removed == 0 for r in remove_repeated_spans(docs).collect())
+    written = [part for run in set(tables.glob("*")) - before for part in run.rglob("*.parquet")]
+    assert written and sum(spark.read.parquet(str(part)).count() for part in written) == 0

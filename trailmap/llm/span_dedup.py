@@ -105,16 +105,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     bound_batches(docs.sparkSession)
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     spans, _ = keep(known.mapInPandas(hashed, "run long, doc_id long, span long"))
+    # all runs are counted by their hash alone; only repeated ones, as a rule few, take their places along
+    repeated, _ = keep(spans.groupBy("run").count().where("count > 1").select("run"))
+    shared, _ = keep(spans.join(repeated, "run"))
+    keep.discard(1)
     origin = F.struct("doc_id", "span")
     # stored, so that Spark can split a run that very many documents share when it joins
-    firsts, _ = keep(
-        spans.groupBy("run")
-        .agg(F.min(origin).alias("origin"), F.count("*").alias("places"))
-        .where("places > 1")
-        .select("run", "origin")
-    )
+    firsts, _ = keep(shared.groupBy("run").agg(F.min(origin).alias("origin")))
     return (
-        spans.join(firsts, "run")
+        shared.join(firsts, "run")
         .where(origin != F.col("origin"))
         .groupBy("doc_id")
         .agg(F.collect_set("span").alias("spans"))
